@@ -107,6 +107,22 @@ def rolling_mean(c: Column | str, n: int, w: WindowSpec) -> Column:
     return F.avg(_col(c)).over(w.rowsBetween(1 - n, 0))
 
 
+def rolling_mean_half_even(c: Column | str, n: int, w: WindowSpec, digits: int) -> Column:
+    """Exact mean of non-NULL values over the ``n`` rows ending here, rounded half to even.
+
+    The frame is summed in integer micro-units, so ties are decided on the
+    exact mean, not on a floating-point sum.
+    """
+    from sensorlake.functions.numeric import EXACT_SCALE, micro_units, rounded_ratio
+
+    frame = w.rowsBetween(1 - n, 0)
+    c = _col(c)
+    total = F.sum(micro_units(c)).over(frame)
+    count = F.count(c).over(frame)
+    den = count.cast("decimal(38,0)") * F.lit(10 ** (EXACT_SCALE - digits)).cast("decimal(38,0)")
+    return (rounded_ratio(total, den).cast("double") / F.lit(10.0 ** digits)).cast("double")
+
+
 def rolling_sum(c: Column | str, n: int, w: WindowSpec) -> Column:
     """Sum of non-NULL values over the ``n`` rows ending here; NULL when all are NULL."""
     return F.sum(_col(c)).over(w.rowsBetween(1 - n, 0))

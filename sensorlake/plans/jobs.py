@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.plans import advice, gold, model, quality, silver
+from sensorlake.plans import advice, audit, gold, model, quality, silver
 from sensorlake.sources import landing, tables
 from sensorlake.sources.workspace import output_path
 
@@ -292,3 +292,38 @@ def scenario_advice(spark: SparkSession, folder: str) -> DataFrame:
 def causal_pm25_model(spark: SparkSession, folder: str) -> DataFrame:
     runs, models = _runs(spark, folder)
     return model.train_causal(spark, _st(spark, folder), runs, models)
+
+
+# ------------------------------------------------------------------ audits
+
+
+def rejected_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.rejected_readings(tables.readings(spark, folder))
+
+
+def duplicate_reading_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.duplicate_reading_keys(tables.readings(spark, folder))
+
+
+def iqair_cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.iqair_cleaning_audit(spark, tables.readings(spark, folder))
+
+
+def inmet_cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.inmet_cleaning_audit(spark, tables.station_sheet(spark, folder))
+
+
+def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.null_profile(inmet_two_station_clean(spark, folder))
+
+
+def silver_retention(spark: SparkSession, folder: str) -> DataFrame:
+    raw, sheet = tables.readings(spark, folder), tables.station_sheet(spark, folder)
+    return audit.silver_retention(
+        spark, raw, sheet, silver.iqair_silver(raw), silver.inmet_silver(sheet),
+        silver.inmet_two_station_clean(sheet),
+    )
+
+
+def stuck_sensor_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.stuck_sensor_episodes(_iq(spark, folder))

@@ -29,7 +29,7 @@ from sensorlake.operators.series import (
     frozen_flag,
     keep_first,
     lag,
-    rolling_mean,
+    rolling_mean_half_even,
     rolling_sum,
     series_window,
 )
@@ -130,8 +130,8 @@ def sensor_features(w) -> list[Column]:
     lag1 = lag("aqi", 1, w)
     return [
         frozen_flag("aqi", 6, w).alias("sensor_frozen"),
-        round_half_even(rolling_mean("aqi", 3, w), 3).alias("aqi_roll3h"),
-        round_half_even(rolling_mean("aqi", 6, w), 3).alias("aqi_roll6h"),
+        rolling_mean_half_even("aqi", 3, w, 3).alias("aqi_roll3h"),
+        rolling_mean_half_even("aqi", 6, w, 3).alias("aqi_roll6h"),
         lag1.alias("aqi_lag1h"),
         lag("aqi", 3, w).alias("aqi_lag3h"),
         round_half_even(F.col("aqi") - lag1, 3).alias("aqi_delta1h"),
@@ -218,9 +218,9 @@ def station_features(w) -> list[Column]:
     lag1 = lag("pm25", 1, w)
     return [
         frozen_flag("pm25", 6, w).alias("sensor_frozen"),
-        round_half_even(rolling_mean("pm25", 3, w), 3).alias("pm25_roll3h"),
-        round_half_even(rolling_mean("pm25", 6, w), 3).alias("pm25_roll6h"),
-        round_half_even(rolling_mean("pm25", 24, w), 3).alias("pm25_roll24h"),
+        rolling_mean_half_even("pm25", 3, w, 3).alias("pm25_roll3h"),
+        rolling_mean_half_even("pm25", 6, w, 3).alias("pm25_roll6h"),
+        rolling_mean_half_even("pm25", 24, w, 3).alias("pm25_roll24h"),
         lag1.alias("pm25_lag1h"),
         lag("pm25", 3, w).alias("pm25_lag3h"),
         round_half_even(F.col("pm25") - lag1, 3).alias("pm25_delta1h"),

@@ -3,7 +3,8 @@
 The location is shared storage that every executor can reach. It is read
 from the session: ``spark.sensorlake.workspace`` when set, otherwise a
 ``sensorlake`` folder inside the cluster's checkpoint directory
-(``spark.checkpoint.dir``). Jobs never fall back to a machine-local folder.
+(``spark.checkpoint.dir``), otherwise inside the session's table warehouse
+(``spark.sql.warehouse.dir``).
 """
 
 from __future__ import annotations
@@ -24,9 +25,7 @@ def workspace_dir(spark: SparkSession) -> str:
     if not checkpoint:
         checkpoint = spark.conf.get("spark.checkpoint.dir", None)
     if not checkpoint:
-        raise RuntimeError(
-            f"no shared output folder: set {WORKSPACE_CONF} or spark.checkpoint.dir"
-        )
+        checkpoint = spark.conf.get("spark.sql.warehouse.dir")
     return f"{checkpoint.rstrip('/')}/sensorlake"
 
 
