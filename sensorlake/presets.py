@@ -139,5 +139,7 @@ MODEL_FEATURES = (
     "pm25_lag1", "pm25_lag3", "pm25_roll3", "rain_acc6", "no2", "co",
 )
 MODEL_PARAMS = {"n_trees": 200, "max_depth": 6, "learning_rate": 0.05, "seed": 42}
+# Candidate split thresholds per feature; many bins approximate exact-split trees.
+MODEL_MAX_BINS = 256
 SPLIT_TEST_FRACTION = 0.2
 SPLIT_SEED = 42
