@@ -27,8 +27,12 @@ def round_half_even(c: Column | str, digits: int) -> Column:
 
 
 def micro_units(c: Column | str) -> Column:
-    """A measurement as an exact integer count of 10^-6 units."""
-    return F.rint(_col(c) * F.lit(10 ** EXACT_SCALE)).cast("decimal(38,0)")
+    """A measurement as an exact integer count of 10^-6 units.
+
+    ``decimal(18,0)`` keeps the value in Spark's compact long form; its sum is
+    ``decimal(28,0)``, exact for any realistic number of rows.
+    """
+    return F.rint(_col(c) * F.lit(10 ** EXACT_SCALE)).cast("decimal(18,0)")
 
 
 def rounded_ratio(num: Column, den: Column) -> Column:

@@ -26,6 +26,9 @@ READING_TIME_PATTERN = (
 )
 
 
+OFFSET_PATTERN = r"([+-][0-9]{2}:[0-9]{2}|Z)$"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -50,15 +53,14 @@ def unit_value(c: Column | str, units=SENSOR_UNITS) -> Column:
 
 
 def reading_time(c: Column | str) -> Column:
-    """Parse a reading time to ``timestamp_ntz``; NULL when the text has another shape."""
+    """Parse a reading time to ``timestamp_ntz``; NULL when the text has another shape.
+
+    After the shape check only the offset is removed; the cast reads the
+    'T' separator and fractional seconds itself.
+    """
     c = _col(c)
-    day = F.regexp_extract(c, READING_TIME_PATTERN, 1)
-    clock = F.concat(
-        F.regexp_extract(c, READING_TIME_PATTERN, 3),
-        F.regexp_extract(c, READING_TIME_PATTERN, 5),
-    )
-    text = F.concat_ws(" ", day, clock)
-    return F.when(c.rlike(READING_TIME_PATTERN), text.try_cast("timestamp_ntz"))
+    wall_clock = F.regexp_replace(c, OFFSET_PATTERN, "")
+    return F.when(c.rlike(READING_TIME_PATTERN), wall_clock.try_cast("timestamp_ntz"))
 
 
 def nan_to_null(c: Column | str) -> Column:

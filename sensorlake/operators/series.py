@@ -110,17 +110,24 @@ def rolling_mean(c: Column | str, n: int, w: WindowSpec) -> Column:
 def rolling_mean_half_even(c: Column | str, n: int, w: WindowSpec, digits: int) -> Column:
     """Exact mean of non-NULL values over the ``n`` rows ending here, rounded half to even.
 
-    The frame is summed in integer micro-units, so ties are decided on the
-    exact mean, not on a floating-point sum.
+    The frame is summed in integer micro-units (a bounded frame of bounded
+    measurements fits a long), so ties are decided on the exact mean, not on
+    a floating-point sum.
     """
-    from sensorlake.functions.numeric import EXACT_SCALE, micro_units, rounded_ratio
+    from sensorlake.functions.numeric import EXACT_SCALE
 
     frame = w.rowsBetween(1 - n, 0)
     c = _col(c)
-    total = F.sum(micro_units(c)).over(frame)
-    count = F.count(c).over(frame)
-    den = count.cast("decimal(38,0)") * F.lit(10 ** (EXACT_SCALE - digits)).cast("decimal(38,0)")
-    return (rounded_ratio(total, den).cast("double") / F.lit(10.0 ** digits)).cast("double")
+    units = F.rint(c * F.lit(10 ** EXACT_SCALE)).cast("long")
+    total = F.sum(units).over(frame)
+    den = F.count(c).over(frame) * F.lit(10 ** (EXACT_SCALE - digits))
+    mag = F.abs(total)
+    rem = mag % den
+    quo = ((mag - rem) / den).cast("long")
+    twice = rem * 2
+    bump = F.when(twice > den, 1).when(twice == den, quo % 2).otherwise(0)
+    rounded = (quo + bump) * F.signum(total)
+    return F.when(den > 0, rounded / F.lit(10.0 ** digits))
 
 
 def rolling_sum(c: Column | str, n: int, w: WindowSpec) -> Column:

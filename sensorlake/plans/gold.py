@@ -520,3 +520,63 @@ def total_records(iq: DataFrame, st: DataFrame) -> DataFrame:
     ).select(
         "iqair_rows", "inmet_rows", (F.col("iqair_rows") + F.col("inmet_rows")).alias("total_rows"),
     )
+
+
+# ------------------------------------------------------- sketches at scale
+
+APPROX_ACCURACY = 10_000  # percentile_approx relative rank error 1/accuracy
+
+
+def approx_monthly_pm25_quantiles(st: DataFrame) -> DataFrame:
+    """Approximate monthly median and P75 per station from mergeable quantile sketches."""
+    rows = st.filter(F.col("pm25").isNotNull())
+    q = F.percentile_approx("pm25", [0.5, 0.75], APPROX_ACCURACY)
+    return rows.groupBy("station", "month").agg(F.count("pm25").alias("n"), q.alias("__q")).select(
+        "station", F.col("month").cast("int"), "n",
+        F.col("__q")[0].alias("median"), F.col("__q")[1].alias("p75"),
+    )
+
+
+def approx_sensor_box_stats(iq: DataFrame) -> DataFrame:
+    """Approximate AQI quartiles per sensor with exact count, minimum, maximum and mean."""
+    rows = iq.filter(F.col("aqi").isNotNull())
+    q = F.percentile_approx("aqi", [0.25, 0.5, 0.75], APPROX_ACCURACY)
+    return rows.groupBy("sensor_location").agg(
+        F.count("aqi").alias("n"), F.min("aqi").alias("min"), q.alias("__q"),
+        F.max("aqi").alias("max"), exact_mean("aqi").alias("mean"),
+    ).select(
+        "sensor_location", "n", "min",
+        F.greatest(F.col("__q")[0], F.col("min")).alias("q1"),
+        F.col("__q")[1].alias("median"),
+        F.least(F.col("__q")[2], F.col("max")).alias("q3"),
+        "max", "mean",
+    )
+
+
+EXACT_BELOW = 100
+
+
+def approx_daily_active_sensors(iq: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Distinct sensors per day from a HyperLogLog sketch, made exact for small days.
+
+    Days whose sketch estimate is small (well under twice the exactness
+    bound) are recounted exactly from their distinct (date, sensor) pairs,
+    which are few by construction; large days keep the sketch (about 1%
+    relative error at this setting).
+    """
+    days = iq.select(F.to_date("created_at").alias("date"), "sensor_location")
+    approx = days.groupBy("date").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.approx_count_distinct("sensor_location", rsd).alias("__approx"),
+    )
+    small = approx.filter(F.col("__approx") < 2 * EXACT_BELOW).select("date")
+    exact = (
+        days.join(small, "date", "left_semi")
+        .filter(F.col("sensor_location").isNotNull())
+        .distinct()
+        .groupBy("date")
+        .agg(F.count(F.lit(1)).alias("__exact"))
+    )
+    return approx.join(exact, "date", "left").select(
+        "date", "n_rows", F.coalesce("__exact", "__approx").cast("bigint").alias("active_sensors"),
+    )

@@ -327,3 +327,18 @@ def silver_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 def stuck_sensor_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return audit.stuck_sensor_episodes(_iq(spark, folder))
+
+
+# --------------------------------------------------------------- sketches
+
+
+def approx_monthly_pm25_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return gold.approx_monthly_pm25_quantiles(_st(spark, folder))
+
+
+def approx_sensor_box_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return gold.approx_sensor_box_stats(_iq(spark, folder))
+
+
+def approx_daily_active_sensors(spark: SparkSession, folder: str) -> DataFrame:
+    return gold.approx_daily_active_sensors(_iq(spark, folder))

@@ -19,9 +19,23 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an under-partitioned input over the cluster's cores.
+
+    A table stored as a few large row groups scans in a few tasks, which
+    would serialise all row-wise parsing. Only then is it redistributed
+    round-robin; a wide input (many files or row groups) is left as it is,
+    so at scale this adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one input table of ``folder``."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read one input table of ``folder``, spread over the cores when it is narrow."""
+    return spread(spark.read.parquet(table_path(folder, name)))
 
 
 def readings(spark: SparkSession, folder: str) -> DataFrame:
