@@ -580,3 +580,35 @@ def approx_daily_active_sensors(iq: DataFrame, rsd: float = 0.01) -> DataFrame:
     return approx.join(exact, "date", "left").select(
         "date", "n_rows", F.coalesce("__exact", "__approx").cast("bigint").alias("active_sensors"),
     )
+
+
+# ----------------------------------------------------------------- samples
+
+SAMPLE_SEED = 42
+
+
+def _sample_key(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), F.col("file_name"), F.col("row_no"))
+
+
+def pm25_sample(light: DataFrame, n: int = 800, seed: int = SAMPLE_SEED) -> DataFrame:
+    """``min(n, rows)`` distinct station hours with PM2.5 below 100, seeded and uniform.
+
+    The rows with the ``n`` smallest seeded hashes of their row key: a
+    bounded top-k, so each task keeps at most ``n`` rows.
+    """
+    rows = light.filter(F.col("pm25") < 100)
+    picked = rows.orderBy(_sample_key(seed), "file_name", "row_no").limit(n)
+    return picked.select(
+        "file_name", "row_no", "season",
+        round_half_even("no2", 2).alias("no2"), round_half_even("pm25", 2).alias("pm25"),
+    )
+
+
+def season_sample(light: DataFrame, n: int = 200, seed: int = SAMPLE_SEED) -> DataFrame:
+    """Up to ``n`` seeded random station hours per season (two-stage top-k, salted)."""
+    from sensorlake.operators.stats import top_k_per_group
+
+    keyed = light.withColumn("__h", _sample_key(seed))
+    picked = top_k_per_group(keyed, ["season"], [F.col("__h"), F.col("file_name"), F.col("row_no")], n)
+    return picked.select("file_name", "row_no", "season", "pm25", "no2")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.plans import advice, audit, gold, model, quality, silver
+from sensorlake.plans import advice, audit, gold, model, quality, runs, silver
 from sensorlake.sources import landing, tables
 from sensorlake.sources.workspace import output_path
 
@@ -342,3 +342,42 @@ def approx_sensor_box_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_daily_active_sensors(spark: SparkSession, folder: str) -> DataFrame:
     return gold.approx_daily_active_sensors(_iq(spark, folder))
+
+
+# ----------------------------------------------------------------- samples
+
+
+def pm25_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return gold.pm25_sample(_light_st(spark, folder))
+
+
+def season_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return gold.season_sample(_light_st(spark, folder))
+
+
+# -------------------------------------------------------------------- runs
+
+
+def gold_aggregations(spark: SparkSession, folder: str) -> DataFrame:
+    out = output_path(spark, folder, "gold_run")
+    tabs = runs.write_silver(spark, folder, out)
+    return runs.build_gold(spark, tabs["iqair"], tabs["inmet"], out)
+
+
+def web_export_document(spark: SparkSession, folder: str) -> DataFrame:
+    r, m = _runs(spark, folder)
+    return runs.web_export(spark, folder, output_path(spark, folder, "export_run"), r, m)
+
+
+def medallion_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The run's step records; a failed quality gate is the last record."""
+    r, m = _runs(spark, folder)
+    out = output_path(spark, folder, "medallion")
+    try:
+        return runs.medallion_run(spark, folder, out, r, m)
+    except runs.QualityGateFailed:
+        return spark.read.parquet(f"{out}/_run_state")
+
+
+def standalone_clean_run(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.standalone_clean_run(spark, folder, output_path(spark, folder, "standalone"))
