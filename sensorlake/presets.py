@@ -143,3 +143,27 @@ MODEL_PARAMS = {"n_trees": 200, "max_depth": 6, "learning_rate": 0.05, "seed": 4
 MODEL_MAX_BINS = 256
 SPLIT_TEST_FRACTION = 0.2
 SPLIT_SEED = 42
+
+# Station workbook layout: header text of each measure (block 2 repeats block 1's
+# names, which a reader suffixes with ".1"; its radiation column has its own name).
+WORKBOOK_TIME_HEADER = "Data/Hora"
+WORKBOOK_HEADERS = {
+    "pm25": "PM25 (ug/m3)",
+    "pm10": "PM10 (ug/m3)",
+    "pts": "PTS (ug/m3)",
+    "wind_dir": "DirVento (Deg)",
+    "wind_speed": "VelVento (m/s)",
+    "temp": "TempAr (C°)",
+    "rh": "RH (%)",
+    "press": "Press_Ar (mb)",
+    "rad": "RadSol (watt/m2)",
+    "rain": "Rain (mm)",
+    "so2": "SO2_ug/m3 (ug/m3)",
+    "no": "NO_ug/m3 (ug/m3)",
+    "no2": "NO2_ug/m3 (ug/m3)",
+    "nox": "NOx_ug/m3 (ug/m3)",
+    "o3": "O3_ug/m3 (ug/m3)",
+    "co": "CO_ppm (ppm)",
+}
+WORKBOOK_BLOCK2_RAD = "Radiação (watt/m2)"
+WORKBOOK_STATUS_HEADER = "Status"
