@@ -50,7 +50,7 @@ def test_rolling_sum_is_null_only_when_all_null(spark):
 def test_frozen_flag(spark):
     frozen = _feature(spark, [10.0] * 7 + [12.0], lambda w: frozen_flag("v", 6, w))
     assert frozen == [0, 0, 0, 0, 0, 1, 1, 0]
-    normal = _feature(spark, [10, 12.5, 9, 14, 11.5, 8.5, 13, 10.5], lambda w: frozen_flag("v", 6, w))
+    normal = _feature(spark, [10.0, 12.5, 9.0, 14.0, 11.5, 8.5, 13.0, 10.5], lambda w: frozen_flag("v", 6, w))
     assert normal == [0] * 8
     assert _feature(spark, [5.0, 5.0, 5.0, 5.0, 10.0], lambda w: frozen_flag("v", 4, w))[-2:] == [1, 0]
     assert _feature(spark, [None] * 6, lambda w: frozen_flag("v", 6, w)) == [0] * 6
