@@ -216,6 +216,21 @@ def silver_retention(spark: SparkSession, raw: DataFrame, sheet: DataFrame,
 # ---------------------------------------------------- stuck-sensor runs
 
 
+def episode_marks(w) -> list:
+    """Window columns that start episodes: the previous row's stuck flag and the row five back.
+
+    The previous row's flag is recomputed from its own six-row frame, so the
+    marks come from the same series pass as the silver features.
+    """
+    prev = w.rowsBetween(-6, -1)
+    aqi = F.col("aqi")
+    prev_stuck = (F.count(aqi).over(prev) == 6) & (F.min(aqi).over(prev) == F.max(aqi).over(prev))
+    return [
+        F.when(prev_stuck, F.lit(1)).otherwise(F.lit(0)).alias("__prev"),
+        F.lag("created_at", 5).over(w).alias("__stuck_from"),
+    ]
+
+
 def stuck_sensor_episodes(iq: DataFrame) -> DataFrame:
     """Maximal runs of flagged readings per sensor, with span, length and the stuck value.
 
@@ -225,16 +240,12 @@ def stuck_sensor_episodes(iq: DataFrame) -> DataFrame:
     day through a small per-day table. Runs are then plain group-bys, so no
     task holds a whole series.
     """
-    base = iq.select("sensor_location", "created_at", "aqi", "sensor_frozen")
-
-    def marks(w):
-        return [
-            F.lag("sensor_frozen", 1).over(w).alias("__prev"),
-            F.lag("created_at", 5).over(w).alias("__stuck_from"),
-        ]
-
     day = F.date_trunc("day", F.col("created_at"))
-    marked = series_window(base, ["sensor_location"], ["created_at"], 5, marks, bucket=day)
+    if "__prev" in iq.columns:
+        marked = iq.select("sensor_location", "created_at", "aqi", "sensor_frozen", "__prev", "__stuck_from")
+    else:
+        base = iq.select("sensor_location", "created_at", "aqi", "sensor_frozen")
+        marked = series_window(base, ["sensor_location"], ["created_at"], 6, episode_marks, bucket=day)
     flagged = F.col("sensor_frozen") == 1
     is_start = flagged & (F.col("__prev").isNull() | (F.col("__prev") != 1))
     rows = marked.withColumn("__day", day).withColumn(

@@ -326,7 +326,8 @@ def silver_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stuck_sensor_episodes(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.stuck_sensor_episodes(_iq(spark, folder))
+    iq = silver.iqair_silver(tables.readings(spark, folder), extra=audit.episode_marks, lookback=6)
+    return audit.stuck_sensor_episodes(iq)
 
 
 # --------------------------------------------------------------- sketches

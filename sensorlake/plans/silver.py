@@ -141,7 +141,7 @@ def sensor_features(w) -> list[Column]:
 SENSOR_LOOKBACK = 5
 
 
-def dedupe_and_features(clean: DataFrame, bucketed: bool = True) -> DataFrame:
+def dedupe_and_features(clean: DataFrame, bucketed: bool = True, extra=None, lookback: int = SENSOR_LOOKBACK) -> DataFrame:
     """Keep the first line per (sensor, time) in file order, then add series features.
 
     Both steps run on one hash partitioning by ``(sensor, day)``: the
@@ -149,26 +149,35 @@ def dedupe_and_features(clean: DataFrame, bucketed: bool = True) -> DataFrame:
     window gets the preceding rows of each day as its halo.
     """
     day = F.date_trunc(SENSOR_BUCKET, F.col(SENSOR_TIME))
+
+    def features(w):
+        return sensor_features(w) + (extra(w) if extra is not None else [])
+
     if bucketed:
         df = clean.withColumn("__day", day).repartition(SENSOR_KEY, "__day")
         first = keep_first(df, [SENSOR_KEY, "__day", SENSOR_TIME], ["file_name", "line_no"])
         out = series_window(
-            first, [SENSOR_KEY], [SENSOR_TIME], SENSOR_LOOKBACK, sensor_features,
-            bucket=F.col("__day"),
+            first, [SENSOR_KEY], [SENSOR_TIME], lookback, features, bucket=F.col("__day"),
         ).drop("__day")
     else:
         first = keep_first(clean, [SENSOR_KEY, SENSOR_TIME], ["file_name", "line_no"])
-        out = series_window(first, [SENSOR_KEY], [SENSOR_TIME], SENSOR_LOOKBACK, sensor_features)
+        out = series_window(first, [SENSOR_KEY], [SENSOR_TIME], lookback, features)
     return out
 
 
-def iqair_silver(raw: DataFrame, bucketed: bool = True) -> DataFrame:
-    """Sensor silver table: typed, filtered, de-duplicated, stuck flag, calendar, rolling AQI."""
-    out = dedupe_and_features(clean_readings(raw), bucketed)
+def iqair_silver(raw: DataFrame, bucketed: bool = True, extra=None, lookback: int = SENSOR_LOOKBACK) -> DataFrame:
+    """Sensor silver table: typed, filtered, de-duplicated, stuck flag, calendar, rolling AQI.
+
+    ``extra(w)`` may add more window columns computed in the same series
+    pass (reading at most ``lookback`` rows back); they follow the table's
+    columns.
+    """
+    out = dedupe_and_features(clean_readings(raw), bucketed, extra, lookback)
+    extras = [c for c in out.columns if c.startswith("__")]
     return out.select(
         "sensor_location", "created_at", "aqi", "pm25", "aqi_category", "temperature",
         "humidity", "wind_speed", "sensor_frozen", *calendar_columns("created_at"),
-        "aqi_roll3h", "aqi_roll6h", "aqi_lag1h", "aqi_lag3h", "aqi_delta1h",
+        "aqi_roll3h", "aqi_roll6h", "aqi_lag1h", "aqi_lag3h", "aqi_delta1h", *extras,
     )
 
 
@@ -272,30 +281,60 @@ def two_station_rows(sheet: DataFrame) -> DataFrame:
 
 
 def two_station_features(w) -> list[Column]:
-    return [*station_features(w)[1:], (F.col("temp") - lag("temp", 1, w)).alias("temp_delta1h")]
+    """Features of the kept rows, plus the stuck flag of the rows before de-duplication.
+
+    Each kept row carries ``__vals``, the PM2.5 values of every row of its
+    (station, time) group in file order. The six rows ending at a kept row
+    in the undeduplicated order are the last five values of the previous
+    groups plus its own first value; five previous groups always suffice,
+    since each holds at least one row.
+    """
+    prior = F.flatten(F.collect_list("__vals").over(w.rowsBetween(-5, -1)))
+    last5 = F.slice(prior, F.greatest(F.size(prior) - 4, F.lit(1)), 5)
+    frame = F.concat(last5, F.slice(F.col("__vals"), 1, 1))
+    values = F.transform(frame, lambda x: x["v"])
+    stuck = (
+        (F.size(frame) == 6)
+        & F.forall(values, lambda x: x.isNotNull())
+        & (F.size(F.array_distinct(values)) == 1)
+    )
+    return [
+        F.when(stuck, F.lit(1)).otherwise(F.lit(0)).alias("sensor_frozen_pm25"),
+        *station_features(w)[1:],
+        (F.col("temp") - lag("temp", 1, w)).alias("temp_delta1h"),
+    ]
 
 
-def two_station_frozen(w) -> list[Column]:
-    return [frozen_flag("pm25", 6, w).alias("sensor_frozen_pm25")]
+def _with_group_values(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """First row per (station, time) in file order, carrying all the group's PM2.5 values."""
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(*keys).orderBy("file_name", "row_no")
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        rows.withColumn("__rn", F.row_number().over(w))
+        .withColumn("__vals", F.collect_list(F.struct(F.col("pm25").alias("v"))).over(whole))
+        .filter(F.col("__rn") == 1)
+        .drop("__rn")
+    )
 
 
 def two_station_with_block(sheet: DataFrame, bucketed: bool = True) -> DataFrame:
-    """:func:`inmet_two_station_clean` plus the ``block`` (1 or 2) each row came from."""
+    """:func:`inmet_two_station_clean` plus the ``block`` (1 or 2) each row came from.
+
+    One series pass: the stuck flag over all rows (before de-duplication)
+    and the rolling features over the kept rows come from the same window.
+    """
     rows = two_station_rows(sheet)
-    order = ["datetime", "file_name", "row_no"]
     if bucketed:
         rows = rows.withColumn("__month", _month("datetime")).repartition("station", "__month")
-        flagged = series_window(
-            rows, ["station"], order, 5, two_station_frozen, bucket=F.col("__month")
-        )
-        first = keep_first(flagged, ["station", "__month", "datetime"], ["file_name", "row_no"])
+        first = _with_group_values(rows, ["station", "__month", "datetime"])
         out = series_window(
             first, ["station"], ["datetime"], STATION_LOOKBACK, two_station_features,
             bucket=F.col("__month"),
         ).drop("__month")
     else:
-        flagged = series_window(rows, ["station"], order, 5, two_station_frozen)
-        first = keep_first(flagged, ["station", "datetime"], ["file_name", "row_no"])
+        first = _with_group_values(rows, ["station", "datetime"])
         out = series_window(
             first, ["station"], ["datetime"], STATION_LOOKBACK, two_station_features
         )
