@@ -12,18 +12,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.plans import advice, audit, gold, model, quality, runs, silver
-from sensorlake.sources import landing, tables
+from sensorlake.sources import landing, layers, tables
 from sensorlake.sources.workspace import output_path
 
 # ------------------------------------------------------------------ inputs
 
 
 def _iq(spark: SparkSession, folder: str) -> DataFrame:
-    return silver.iqair_silver(tables.readings(spark, folder))
+    """The sensor silver table, from the stored layer (built once per input version)."""
+    return layers.silver_layer(
+        spark, folder, "iqair_silver", [tables.READINGS],
+        lambda: silver.iqair_silver(tables.readings(spark, folder)),
+    )
 
 
 def _st(spark: SparkSession, folder: str) -> DataFrame:
-    return silver.inmet_silver(tables.station_sheet(spark, folder))
+    """The station silver table, from the stored layer (built once per input version)."""
+    return layers.silver_layer(
+        spark, folder, "inmet_silver", [tables.STATION_SHEET],
+        lambda: silver.inmet_silver(tables.station_sheet(spark, folder)),
+    )
+
+
+def _two(spark: SparkSession, folder: str) -> DataFrame:
+    """The two-station table with its block column, from the stored layer."""
+    return layers.silver_layer(
+        spark, folder, "two_station", [tables.STATION_SHEET],
+        lambda: silver.two_station_with_block(tables.station_sheet(spark, folder)),
+    )
 
 
 def _light_st(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,11 +54,11 @@ def _light_iq(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def iqair_silver(spark: SparkSession, folder: str) -> DataFrame:
-    return _iq(spark, folder)
+    return silver.iqair_silver(tables.readings(spark, folder))
 
 
 def inmet_silver(spark: SparkSession, folder: str) -> DataFrame:
-    return _st(spark, folder)
+    return silver.inmet_silver(tables.station_sheet(spark, folder))
 
 
 def inmet_two_station_clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,7 +196,7 @@ def compare_hourly_feeds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cross_validate_feeds(spark: SparkSession, folder: str) -> DataFrame:
-    two = silver.two_station_with_block(tables.station_sheet(spark, folder))
+    two = _two(spark, folder)
     return gold.cross_validate_feeds(two.filter(F.col("block") == 1), _iq(spark, folder))
 
 
@@ -196,7 +212,7 @@ def ride_outlook_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weather_gear_by_reading(spark: SparkSession, folder: str) -> DataFrame:
-    return advice.weather_gear_by_reading(inmet_two_station_clean(spark, folder))
+    return advice.weather_gear_by_reading(_two(spark, folder).drop("block"))
 
 
 def season_advice(spark: SparkSession, folder: str) -> DataFrame:
@@ -314,20 +330,18 @@ def inmet_cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.null_profile(inmet_two_station_clean(spark, folder))
+    return audit.null_profile(_two(spark, folder).drop("block"))
 
 
 def silver_retention(spark: SparkSession, folder: str) -> DataFrame:
     raw, sheet = tables.readings(spark, folder), tables.station_sheet(spark, folder)
     return audit.silver_retention(
-        spark, raw, sheet, silver.iqair_silver(raw), silver.inmet_silver(sheet),
-        silver.inmet_two_station_clean(sheet),
+        spark, raw, sheet, _iq(spark, folder), _st(spark, folder), _two(spark, folder),
     )
 
 
 def stuck_sensor_episodes(spark: SparkSession, folder: str) -> DataFrame:
-    iq = silver.iqair_silver(tables.readings(spark, folder), extra=audit.episode_marks, lookback=6)
-    return audit.stuck_sensor_episodes(iq)
+    return audit.stuck_sensor_episodes(_iq(spark, folder))
 
 
 # --------------------------------------------------------------- sketches
