@@ -70,3 +70,13 @@ def month_abbrev(month: Column | str) -> Column:
     names = F.array(*[F.lit(n) for n in MONTH_ABBREV])
     m = _col(month)
     return F.when(m.between(1, 12), F.element_at(names, m))
+
+
+def hour_label(hour: Column | str) -> Column:
+    """Two-digit hour label such as ``07h``."""
+    return F.format_string("%02dh", _col(hour))
+
+
+def day_label(ts: Column | str) -> Column:
+    """Month-day label ``MM-DD`` of a date or timestamp."""
+    return F.date_format(_col(ts), "MM-dd")

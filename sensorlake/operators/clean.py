@@ -77,3 +77,15 @@ def select_existing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def drop_incomplete(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Drop rows with a NULL in any of ``cols``."""
     return df.dropna(subset=list(cols))
+
+
+def filter_members(df: DataFrame, col: str, values: Sequence | None, empty_means_all: bool = True) -> DataFrame:
+    """Keep rows whose ``col`` is one of ``values``.
+
+    ``values=None`` or empty keeps everything when ``empty_means_all`` (a
+    month filter with nothing chosen) and nothing otherwise (a sensor filter
+    with nothing chosen).
+    """
+    if not values:
+        return df if empty_means_all else df.limit(0)
+    return df.filter(F.col(col).isin(list(values)))
