@@ -60,23 +60,32 @@ def rejected_readings(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_reading_keys(raw: DataFrame) -> DataFrame:
-    """Reading keys held by two or more valid lines, the winning line and whether copies differ."""
+    """Reading keys held by two or more valid lines, the winning line and whether copies differ.
+
+    Copies of one (file_name, line_no) are the same landed line, so lines are
+    counted once per key in a first group-by and compared in a second; both
+    run on one hash partitioning by the reading key.
+    """
     t = raw.withColumn("__ts", silver.reading_time("created_at"))
     valid = t.filter(
         F.col("__ts").isNotNull() & F.col("sensor_location").isNotNull()
         & (F.col("aqi_category").isNull() | (F.col("aqi_category") != STATUS_NOT_FOUND))
-    )
+    ).repartition("sensor_location", "__ts")
     values = F.struct("aqi", "pm25", "aqi_category", "temperature", "humidity", "wind_speed")
-    agg = valid.groupBy("sensor_location", F.col("__ts").alias("created_at")).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(F.struct("file_name", "line_no")).alias("n_lines"),
+    lines = valid.groupBy("sensor_location", "__ts", "file_name", "line_no").agg(
+        F.count(F.lit(1)).alias("__copies"), F.min(values).alias("__v"), F.max(values).alias("__w"),
+    )
+    agg = lines.groupBy("sensor_location", F.col("__ts").alias("created_at")).agg(
+        F.sum("__copies").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_lines"),
         F.min(F.struct("file_name", "line_no")).alias("__first"),
-        F.count_distinct(values).alias("__versions"),
+        F.min("__v").alias("__lo"),
+        F.max("__w").alias("__hi"),
     )
     return agg.filter(F.col("n_rows") >= 2).select(
         "sensor_location", "created_at", "n_rows", "n_lines",
         F.col("__first.file_name").alias("first_file"), F.col("__first.line_no").alias("first_line"),
-        (F.col("__versions") > 1).alias("values_differ"),
+        (~F.col("__lo").eqNullSafe(F.col("__hi"))).alias("values_differ"),
     )
 
 
