@@ -54,26 +54,32 @@ def _light_iq(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def iqair_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensor silver table: typed, filtered, de-duplicated in file order, stuck flag, calendar and rolling AQI."""
     return silver.iqair_silver(tables.readings(spark, folder))
 
 
 def inmet_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Station silver table: first station of each workbook, typed, clamped, de-duplicated, with features."""
     return silver.inmet_silver(tables.station_sheet(spark, folder))
 
 
 def inmet_two_station_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Both stations of every workbook as one long table, with status masks, clamps and features."""
     return silver.inmet_two_station_clean(tables.station_sheet(spark, folder))
 
 
 def light_load_iqair(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard load of the sensor feed: typed values and calendar keys, nothing dropped."""
     return _light_iq(spark, folder)
 
 
 def light_load_inmet(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard load of the first station: status filter, clamps, PM2.5 range and season."""
     return _light_st(spark, folder)
 
 
 def time_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar features for every distinct parsed reading time."""
     return silver.time_dimension(tables.readings(spark, folder))
 
 
@@ -81,51 +87,63 @@ def time_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline numbers of the cleaned sensor feed."""
     return gold.feed_summary(_iq(spark, folder))
 
 
 def sensor_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Sorted distinct sensors with their position and count."""
     return gold.sensor_list(_iq(spark, folder))
 
 
 def sensor_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-sensor AQI count, mean, maximum, deviation and other means (2 decimals)."""
     return gold.sensor_stats(_iq(spark, folder))
 
 
 def hourly_by_sensor(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean AQI per sensor and hour of day, all 24 hours."""
     return gold.hourly_by_sensor(_iq(spark, folder))
 
 
 def daily_by_sensor(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean AQI per sensor and reporting day."""
     return gold.daily_by_sensor(_iq(spark, folder))
 
 
 def daily_by_sensor_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily AQI means of all sensors aligned by date in one map per date."""
     return gold.daily_by_sensor_wide(gold.daily_by_sensor(_iq(spark, folder)))
 
 
 def sensor_box_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact box-plot statistics of AQI per sensor."""
     return gold.sensor_box_stats(_iq(spark, folder))
 
 
 def sensor_box_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Fences, whiskers and outlier counts of each sensor's AQI at 1.5 IQR."""
     iq = _iq(spark, folder)
     return gold.sensor_box_outliers(iq, gold.sensor_box_stats(iq))
 
 
 def daily_sensor_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed-wide daily means of AQI, temperature, humidity and PM2.5."""
     return gold.daily_sensor_rollup(_iq(spark, folder))
 
 
 def daily_temp_aqi_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson r of daily mean temperature and daily mean AQI."""
     return gold.daily_temp_aqi_correlation(gold.daily_sensor_rollup(_iq(spark, folder)))
 
 
 def daily_aqi_temperature_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares line of daily mean AQI on daily mean temperature."""
     return gold.daily_aqi_temperature_trend(gold.daily_sensor_rollup(_iq(spark, folder)))
 
 
 def favourable_conditions(spark: SparkSession, folder: str) -> DataFrame:
+    """Mobile card verdict from the feed's mean AQI and temperature."""
     return gold.favourable_conditions(gold.feed_summary(_iq(spark, folder)))
 
 
@@ -133,58 +151,72 @@ def favourable_conditions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def station_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-station PM2.5 rows, mean, maximum, median and deviation."""
     return gold.station_summary(_st(spark, folder))
 
 
 def monthly_pm25_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """PM2.5 mean, median, P75 and maximum per station and month of year."""
     return gold.monthly_pm25_stats(_st(spark, folder))
 
 
 def monthly_exceedance(spark: SparkSession, folder: str) -> DataFrame:
+    """Percent of hours above the WHO daily PM2.5 guideline per station and month."""
     return gold.monthly_exceedance(_st(spark, folder))
 
 
 def hourly_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean PM2.5 per station, season and hour of day."""
     return gold.hourly_by_season(_st(spark, folder))
 
 
 def hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean PM2.5 per station and hour of day over all days."""
     return gold.hourly_profile(_st(spark, folder))
 
 
 def hour_month_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    """24 x 12 grid of mean PM2.5 per station, gaps as zero."""
     return gold.hour_month_heatmap(_st(spark, folder))
 
 
 def pollutant_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson matrix of PM2.5, NO2, CO, O3 and rain per station."""
     return gold.pollutant_correlation(_st(spark, folder))
 
 
 def daily_station_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station and day: mean PM2.5 and total rain."""
     return gold.daily_station_rollup(_st(spark, folder))
 
 
 def rain_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean daily PM2.5 per class of daily rain, per station."""
     return gold.rain_effect(gold.daily_station_rollup(_st(spark, folder)))
 
 
 def peak_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours of the highest and lowest mean PM2.5 per station."""
     return gold.peak_hours(_st(spark, folder))
 
 
 def describe_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, deviation, minimum, quartiles and maximum of six station measures."""
     return gold.describe_measures(_light_st(spark, folder))
 
 
 def season_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """PM2.5 histogram per station and season in 40 fixed bins of 2.5."""
     return gold.season_histogram(_light_st(spark, folder))
 
 
 def season_histogram_auto(spark: SparkSession, folder: str) -> DataFrame:
+    """PM2.5 histogram per station and season in 30 bins over its own range."""
     return gold.season_histogram_auto(_light_st(spark, folder))
 
 
 def no2_pm25_trend_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares line of PM2.5 on NO2 per season."""
     return gold.no2_pm25_trend_by_season(_light_st(spark, folder))
 
 
@@ -192,15 +224,18 @@ def no2_pm25_trend_by_season(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compare_hourly_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Station PM2.5 and sensor AQI by hour of day, side by side."""
     return gold.compare_hourly_feeds(_light_st(spark, folder), _light_iq(spark, folder))
 
 
 def cross_validate_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether both feeds peak and bottom out within three hours, with both means."""
     two = _two(spark, folder)
     return gold.cross_validate_feeds(two.filter(F.col("block") == 1), _iq(spark, folder))
 
 
 def total_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned rows of both feeds and their sum."""
     return gold.total_records(_iq(spark, folder), _st(spark, folder))
 
 
@@ -208,14 +243,17 @@ def total_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ride_outlook_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Riding score, bands and gear for every measured station hour."""
     return advice.ride_outlook_by_hour(_st(spark, folder))
 
 
 def weather_gear_by_reading(spark: SparkSession, folder: str) -> DataFrame:
+    """The nine weather-and-air gear rules on every cleaned station hour."""
     return advice.weather_gear_by_reading(_two(spark, folder).drop("block"))
 
 
 def season_advice(spark: SparkSession, folder: str) -> DataFrame:
+    """Static seasonal riding level for each submitted scenario."""
     return advice.season_advice(tables.ride_scenarios(spark, folder))
 
 
@@ -227,12 +265,14 @@ def _contents(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def land_raw_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every delivered file under source and ingest date and write the manifest."""
     return landing.land_files(
         tables.landings(spark, folder), _contents(spark, folder), output_path(spark, folder, "bronze")
     )
 
 
 def latest_landed_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source, the landed file with the newest modification time."""
     manifest = landing.landing_manifest(tables.landings(spark, folder), _contents(spark, folder))
     return landing.latest_landed_file(manifest)
 
@@ -248,10 +288,12 @@ def _verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """One verdict per expectation rule against both silver tables."""
     return _verdicts(spark, folder)
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals by severity per feed and whether the run may go on."""
     return quality.quality_gate(tables.quality_rules(spark, folder), _verdicts(spark, folder))
 
 
@@ -259,10 +301,12 @@ def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature rows of the PM2.5 model from the station silver table (parity rules)."""
     return model.model_features(_st(spark, folder))
 
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Shuffled 80/20 split of the feature rows, exact and stable for seed 42."""
     return model.train_test_split(model_features(spark, folder)).select("station", "datetime", "split")
 
 
@@ -271,6 +315,7 @@ def _runs(spark: SparkSession, folder: str) -> tuple[str, str]:
 
 
 def pm25_model_training(spark: SparkSession, folder: str) -> DataFrame:
+    """Train, evaluate, save and record the boosted-tree PM2.5 model."""
     runs, models = _runs(spark, folder)
     _, run = model.train_parity(spark, model_features(spark, folder), runs, models)
     return run
@@ -285,27 +330,33 @@ def _parity_model(spark: SparkSession, folder: str):
 
 
 def pm25_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted PM2.5 for every feature row with the recorded model."""
     split = model.train_test_split(model_features(spark, folder))
     return model.predictions(_parity_model(spark, folder), split)
 
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance of each model feature, ranked, with percent and label."""
     return model.feature_importance(spark, _parity_model(spark, folder))
 
 
 def actual_vs_predicted(spark: SparkSession, folder: str) -> DataFrame:
+    """Actual and predicted PM2.5 for the first 120 test rows."""
     return model.actual_vs_predicted(pm25_predictions(spark, folder))
 
 
 def scenario_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature rows for submitted riding scenarios."""
     return model.scenario_features(tables.ride_scenarios(spark, folder))
 
 
 def scenario_advice(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted PM2.5, score, band and gear for each submitted scenario."""
     return model.scenario_advice(tables.ride_scenarios(spark, folder), _parity_model(spark, folder))
 
 
 def causal_pm25_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and evaluate the forecast-honest model (past rows, temporal split)."""
     runs, models = _runs(spark, folder)
     return model.train_causal(spark, _st(spark, folder), runs, models)
 
@@ -314,26 +365,32 @@ def causal_pm25_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed sensor line the silver cleaning drops, with the first reason."""
     return audit.rejected_readings(tables.readings(spark, folder))
 
 
 def duplicate_reading_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Reading keys held by several valid lines, the winning line and whether copies differ."""
     return audit.duplicate_reading_keys(tables.readings(spark, folder))
 
 
 def iqair_cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows before and after each sensor cleaning step, with values changed."""
     return audit.iqair_cleaning_audit(spark, tables.readings(spark, folder))
 
 
 def inmet_cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Step audit of the two-station cleaning with clamped values per station and measure."""
     return audit.inmet_cleaning_audit(spark, tables.station_sheet(spark, folder))
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Percent of missing values per measure in the two-station table."""
     return audit.null_profile(_two(spark, folder).drop("block"))
 
 
 def silver_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows in, cleaned rows out and percent kept per cleaned table."""
     raw, sheet = tables.readings(spark, folder), tables.station_sheet(spark, folder)
     return audit.silver_retention(
         spark, raw, sheet, _iq(spark, folder), _st(spark, folder), _two(spark, folder),
@@ -341,6 +398,7 @@ def silver_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stuck_sensor_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Maximal runs of stuck readings per sensor with span, length and value."""
     return audit.stuck_sensor_episodes(_iq(spark, folder))
 
 
@@ -348,14 +406,17 @@ def stuck_sensor_episodes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_monthly_pm25_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch-based monthly PM2.5 median and P75 per station."""
     return gold.approx_monthly_pm25_quantiles(_st(spark, folder))
 
 
 def approx_sensor_box_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch-based AQI quartiles per sensor with exact count, min, max and mean."""
     return gold.approx_sensor_box_stats(_iq(spark, folder))
 
 
 def approx_daily_active_sensors(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct sensors per day from a sketch, exact for small days."""
     return gold.approx_daily_active_sensors(_iq(spark, folder))
 
 
@@ -363,10 +424,12 @@ def approx_daily_active_sensors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pm25_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Seeded uniform sample of 800 station hours with PM2.5 below 100."""
     return gold.pm25_sample(_light_st(spark, folder))
 
 
 def season_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to 200 seeded random station hours per season."""
     return gold.season_sample(_light_st(spark, folder))
 
 
@@ -374,12 +437,14 @@ def season_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_aggregations(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the eleven gold aggregates from stored silver tables in one run."""
     out = output_path(spark, folder, "gold_run")
     tabs = runs.write_silver(spark, folder, out)
     return runs.build_gold(spark, tabs["iqair"], tabs["inmet"], out)
 
 
 def web_export_document(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the single nested export document of aggregates, samples and model outputs."""
     r, m = _runs(spark, folder)
     return runs.web_export(spark, folder, output_path(spark, folder, "export_run"), r, m)
 
@@ -395,4 +460,5 @@ def medallion_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def standalone_clean_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean both feeds with audits, cross-check them and write one run report."""
     return runs.standalone_clean_run(spark, folder, output_path(spark, folder, "standalone"))
