@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +42,13 @@ def stored_layer(spark: SparkSession, path: str, build: Callable[[], DataFrame])
 
 def silver_layer(spark: SparkSession, folder: str, name: str, inputs: list[str],
                  build: Callable[[], DataFrame]) -> DataFrame:
-    """The stored silver table ``name`` built from ``inputs`` of ``folder``."""
-    key = input_fingerprint(spark, folder, inputs)
-    return stored_layer(spark, output_path(spark, folder, "layers", name, key), build)
+    """The stored silver table ``name`` built from ``inputs`` of ``folder``.
+
+    When the workspace cannot be written, the table is computed in the plan
+    instead of failing the job.
+    """
+    try:
+        key = input_fingerprint(spark, folder, inputs)
+        return stored_layer(spark, output_path(spark, folder, "layers", name, key), build)
+    except (OSError, Py4JJavaError):
+        return build()
