@@ -96,7 +96,8 @@ def top_k_per_group(
     ``salt_buckets·k`` survivors per group.
     """
     group = list(group)
-    salted = df.withColumn("__salt", F.pmod(F.xxhash64(*order), F.lit(salt_buckets)))
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    salted = df.withColumn("__salt", F.pmod(row_hash, F.lit(salt_buckets)))
     w1 = Window.partitionBy(*group, "__salt").orderBy(*order)
     stage1 = salted.withColumn("__rn", F.row_number().over(w1)).filter(F.col("__rn") <= k)
     w2 = Window.partitionBy(*group).orderBy(*order)

@@ -269,10 +269,14 @@ def frozen_alerts_stream(spark: SparkSession, landed_dir: str, out_dir: str, che
 
 
 def silver_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The incrementally maintained silver table: per sensor, its latest recomputed series."""
+    """The incrementally maintained silver table: each key's row from its newest rebuild."""
     log = spark.read.parquet(f"{out_dir}/silver")
-    latest = log.groupBy("sensor_location").agg(F.max("batch_id").alias("batch_id"))
-    return log.join(latest, ["sensor_location", "batch_id"], "left_semi").select(*silver.IQAIR_SILVER_COLUMNS)
+    cols = [c for c in silver.IQAIR_SILVER_COLUMNS if c not in KEY]
+    best = log.groupBy(*KEY).agg(F.max_by(F.struct(*cols), "batch_id").alias("r"))
+    return best.select(*KEY, "r.*").select(*silver.IQAIR_SILVER_COLUMNS)
+
+
+UPSERT_CONTEXT = 5  # rows before a change that the series features read
 
 
 def silver_upsert_stream(spark: SparkSession, landed_dir: str, out_dir: str, checkpoint: str,
@@ -281,22 +285,31 @@ def silver_upsert_stream(spark: SparkSession, landed_dir: str, out_dir: str, che
 
     The de-duplication state decides which line holds each key (an earlier
     line by file order replaces a later one; a line landed twice changes
-    nothing). After each batch, every series the batch touched is rebuilt
-    from the de-duplicated lines (stuck flag, rolls, lags, delta) and
-    written under the batch's id; untouched series keep their last version.
-    The checkpoint records the processed files, so a restart resumes after
-    the last committed batch and a replayed batch overwrites its own output.
+    nothing). Features read at most five rows back, so a change at time t
+    can only alter rows from t on: each batch rebuilds, per touched sensor,
+    the suffix of its series from the earliest changed key, with the five
+    lines before it as context, and writes it under the batch's id. Reading
+    the table takes each key's row from its newest rebuild. The checkpoint
+    records the processed files, so a restart resumes after the last
+    committed batch and a replayed batch overwrites its own output.
     """
+    from sensorlake.operators.stats import top_k_per_group
 
     def rebuild(rows: DataFrame, batch_id: int) -> None:
-        touched = rows.select("sensor_location").distinct()
-        lines = dedup_table(spark, out_dir).join(touched, "sensor_location", "left_semi")
-        full = silver.dedupe_and_features(lines).select(
+        start = rows.groupBy("sensor_location").agg(F.min("created_at").alias("__from"))
+        lines = dedup_table(spark, out_dir).join(start, "sensor_location")
+        before = lines.filter(F.col("created_at") < F.col("__from"))
+        context = top_k_per_group(before, ["sensor_location"], [F.col("created_at").desc()], UPSERT_CONTEXT)
+        cut = context.groupBy("sensor_location").agg(F.min("created_at").alias("__cut"))
+        suffix = lines.join(cut, "sensor_location", "left").filter(
+            F.col("created_at") >= F.coalesce(F.col("__cut"), F.col("__from"))
+        ).drop("__cut")
+        rebuilt = silver.dedupe_and_features(suffix).filter(F.col("created_at") >= F.col("__from"))
+        rebuilt.select(
             "sensor_location", "created_at", "aqi", "pm25", "aqi_category", "temperature",
             "humidity", "wind_speed", "sensor_frozen", *calendar_columns("created_at"),
             "aqi_roll3h", "aqi_roll6h", "aqi_lag1h", "aqi_lag3h", "aqi_delta1h",
-        )
-        full.write.mode("overwrite").parquet(f"{out_dir}/silver/batch_id={batch_id}")
+        ).write.mode("overwrite").parquet(f"{out_dir}/silver/batch_id={batch_id}")
         rows.select("file_name").distinct().write.mode("overwrite").parquet(
             f"{out_dir}/files/batch_id={batch_id}"
         )
