@@ -77,11 +77,6 @@ def least_squares(x: Column | str, y: Column | str) -> list[Column]:
     return [slope, intercept, r2, F.count_if(both)]
 
 
-def hash_rank_key(seed: int, cols: Sequence[str]) -> Column:
-    """A seeded pseudo-random sort key for rows identified by ``cols``."""
-    return F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
-
-
 def top_k_per_group(
     df: DataFrame,
     group: Sequence[str],

@@ -23,7 +23,6 @@ from sensorlake.operators.clean import (
     not_status,
     nullify_columns,
     require_columns,
-    status_is,
 )
 from sensorlake.operators.series import (
     frozen_flag,
