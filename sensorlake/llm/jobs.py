@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm import byte_bpe, mixing, personal_data, quality_classifier, simhash
+from sensorlake.llm import (
+    byte_bpe, language_id, mixing, personal_data, quality_classifier, quality_rules, simhash, toxicity,
+)
 from sensorlake.llm.storage import held_out, stored
 from sensorlake.sources.tables import table_path
 
@@ -26,6 +28,15 @@ def rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def rule_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Measurements, failed rules and verdict of the current quality policy for every document."""
+    entries = quality_rules.ledger(_table(spark, folder, "documents"))
+    return entries.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        quality_rules.fails(quality_rules.BASE_RULES).alias("base_failed"),
+        (~quality_rules.fails(quality_rules.POLICIES["v2"])).alias("kept"), "failures")
+
+
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of ids and decoded bytes, to verify an encoding run against its texts."""
     docs = _table(spark, folder, "documents").select("doc_id", byte_bpe.encode(F.col("text"), rank_file()).alias("ids"))
@@ -69,3 +80,21 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(_table(spark, folder, "documents"), shingle_words=3, max_bits=3)
+
+
+def document_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, by a model fitted on three quarters of those with a known one."""
+    docs = _table(spark, folder, "documents")
+    held = held_out(F.col("doc_id"), 4, 2)
+    model = language_id.fit(docs.where(~held), rank_file())
+    found = docs.select("doc_id", held.alias("held_out"), language_id.predict(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, by a lexicon learned from two thirds of the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    held = held_out(F.col("doc_id"), 3, 1)
+    model = toxicity.fit(docs.where(~held), _table(spark, folder, "labels"))
+    scored = docs.select("doc_id", held.alias("held_out"), toxicity.score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))

@@ -154,23 +154,21 @@ def _reliability_model(counts: dict[int, int], rounds: int = 50) -> dict[int, fl
     """Probability that a candidate is personal data, for each pattern of signals.
 
     Each labeler has one reliability, the chance that its vote is right;
-    expectation-maximisation starts from 0.8 and keeps it between 0.55 and
-    0.99, so a labeler can lose its weight but never turn around.
+    expectation-maximisation starts from 0.8 and keeps it between 0.6 and
+    0.99, so a labeler can lose weight but never turn around. Without votes
+    either answer is as likely.
     """
     votes = [vote for vote, _ in SIGNALS.values()]
-    reliability, prior = [0.8] * len(votes), 0.5
+    reliability = [0.8] * len(votes)
     soft: dict[int, float] = {}
     for _ in range(rounds):
         odds = [math.log(r / (1 - r)) for r in reliability]
-        base = math.log(prior / (1 - prior))
-        soft = {m: 1 / (1 + math.exp(-base - sum(v * o for i, (v, o) in enumerate(zip(votes, odds)) if m >> i & 1)))
+        soft = {m: 1 / (1 + math.exp(-sum(v * o for i, (v, o) in enumerate(zip(votes, odds)) if m >> i & 1)))
                 for m in counts}
         for i, vote in enumerate(votes):
             cast = sum(n for m, n in counts.items() if m >> i & 1)
             right = sum(n * (soft[m] if vote > 0 else 1 - soft[m]) for m, n in counts.items() if m >> i & 1)
-            reliability[i] = min(max((right + 8) / (cast + 10), 0.55), 0.99)
-        total = sum(counts.values())
-        prior = min(max(sum(n * soft[m] for m, n in counts.items()) / total, 0.05), 0.95)
+            reliability[i] = min(max((right + 8) / (cast + 10), 0.6), 0.99)
     return soft
 
 
