@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm import (
-    byte_bpe, language_id, mixing, personal_data, quality_classifier, quality_rules, simhash, toxicity,
+    byte_bpe, embedding_duplicates, language_id, mixing, personal_data, quality_classifier,
+    quality_rules, repeated_passages, simhash, toxicity,
 )
 from sensorlake.llm.storage import held_out, stored
 from sensorlake.sources.tables import table_path
@@ -61,6 +62,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
 
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats elsewhere, and a digest of what is left."""
+    found = repeated_passages.without_repeats(_table(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["high"] - s["low"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -82,6 +91,12 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(_table(spark, folder, "documents"), shingle_words=3, max_bits=3)
 
 
+def vector_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding; the first vector of each group is kept."""
+    found = embedding_duplicates.linked_vectors(_table(spark, folder, "embeddings"), cosine=0.95)
+    return found.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
+
+
 def document_language(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, by a model fitted on three quarters of those with a known one."""
     docs = _table(spark, folder, "documents")
