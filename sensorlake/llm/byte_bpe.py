@@ -24,8 +24,8 @@ SPLIT = regex.compile(
 )
 _BREAK = regex.compile(r"(?<=\S)(?=\s)")
 NO_MERGE = np.int32(2**31 - 1)
-BLOCK_CHARS = 1 << 20
-CACHED_PIECES = 400_000
+BLOCK_CHARS = 1 << 19
+CACHED_PIECES = 100_000
 LONG_PIECE = 512
 
 
@@ -183,7 +183,7 @@ class ByteBpe:
 
 
 def _parts(text: str) -> Iterator[str]:
-    """The text in parts of about a million characters, cut where the pattern always splits."""
+    """The text in parts of about half a million characters, cut where the pattern always splits."""
     start = 0
     while start < len(text):
         cut = _BREAK.search(text, start + BLOCK_CHARS) if len(text) - start > BLOCK_CHARS else None

@@ -44,7 +44,7 @@ def _batches(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     lengths = np.fromiter((len(c) for _, c in place), np.int64, len(place))
     for n in np.unique(lengths):
         rows = np.flatnonzero(lengths == n)
-        for part in np.array_split(rows, len(rows) // 20_000 + 1):
+        for part in np.array_split(rows, len(rows) * n // 100_000 + 1):
             text = np.frombuffer(b"".join(place[r][1] for r in part), np.uint8).reshape(len(part), n)
             yield np.array([place[r][0] for r in part]), text.astype(np.uint64)
 

@@ -12,7 +12,8 @@ repeats.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -27,7 +28,9 @@ SEED_BYTES = 32
 SEEDS = WINDOW - SEED_BYTES + 1
 BLOCK_BYTES = 1 << 20
 INDEX_BYTES = 2 << 20
+# Most different contents that one index holds under the same key, and how finely the others are cut again.
 MOST_CONTENTS = 1000
+NARROWER = (48, 6, 1)
 
 
 def _signed(value: int) -> int:
@@ -93,7 +96,7 @@ def _suffix_order(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         width *= 2
     at_256 = None
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         ranks = np.empty(n, np.int64)
         ranks[order] = np.cumsum(np.append([0], key[order[1:]] != key[order[:-1]]))
         if at_256 is None and width >= 256 or ranks[order[-1]] == n - 1:
@@ -155,12 +158,58 @@ def _index(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"row": group["row"].to_numpy()[found[:, 0]], "low": start + found[:, 1], "high": start + found[:, 2]})
 
 
-def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for row, start, data in zip(batch["row"], batch["start"], batch["bytes"]):
-            places = range(len(data) - WINDOW + 1)
-            hashes = [_signed(xxhash.xxh3_64_intdigest(data[p:p + WINDOW])) for p in places]
-            yield pd.DataFrame({"row": row, "low": [start + p for p in places], "hash": hashes})
+def _narrowed(step: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Cut contents again, so that fewer of them share a key.
+
+    The first place of the smallest hash in a window gives the window a
+    position in its surroundings. ``step`` neighbouring positions form a run,
+    and the bytes that all their windows share are its key; with a step of one
+    the key is the whole window.
+    """
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row, start, data in zip(batch["row"], batch["start"], batch["bytes"]):
+                hashes = _seed_hashes(np.frombuffer(data, np.uint8))
+                places = np.flatnonzero(hashes == hashes.min())
+                window = np.arange(len(data) - WINDOW + 1)
+                first = places[np.searchsorted(places, window)]
+                run = (first - window) // step
+                begins = np.flatnonzero(np.diff(first * SEEDS + run, prepend=-1))
+                low, high = first[begins] - run[begins] * step, first[begins] - (run[begins] + 1) * step + 1 + WINDOW
+                ends = np.append(begins[1:], len(window)) + WINDOW - 1
+                yield pd.DataFrame({
+                    "row": row, "start": start + begins,
+                    "key": [_signed(xxhash.xxh3_64_intdigest(data[max(a, 0):b])) for a, b in zip(low, high)],
+                    "bytes": [data[a:b] for a, b in zip(begins, ends)]})
+
+    return cut
+
+
+def _differing(contents: DataFrame) -> DataFrame:
+    """Intervals that repeat among ``(row, start, key, bytes)``, whose contents all differ under a key.
+
+    Keys with many contents are narrowed until few remain under each.
+    """
+    found = []
+    for step in (*NARROWER, None):
+        size = contents.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
+        kinds = contents.groupBy("key").agg(F.count("*").alias("kinds"))
+        contents = contents.join(kinds.where("kinds > 1"), "key", "left")
+        small = contents.where(F.coalesce("kinds", F.lit(1)) <= (MOST_CONTENTS if step else size))
+        index = F.pmod(F.xxhash64("key"), F.lit(size // INDEX_BYTES + 1)).alias("index")
+        found.append(small.groupBy(index).applyInPandas(_index, "row long, low long, high long"))
+        large = contents.where(F.col("kinds") > MOST_CONTENTS)
+        if step is None or large.isEmpty():
+            break
+        parts = stored(large.mapInPandas(_narrowed(step), "row long, start long, key long, bytes binary")
+                       .withColumn("content", F.xxhash64("bytes")))
+        counts = parts.groupBy("key", "content").agg(F.count("*").alias("n"))
+        found.append(parts.join(counts.where("n > 1"), ["key", "content"]).select(
+            "row", F.col("start").alias("low"), (F.col("start") + F.octet_length("bytes")).alias("high")))
+        several = counts.groupBy("key").agg(F.count("*").alias("kinds")).where("kinds > 1").select("key")
+        contents = stored(parts.join(several, "key").dropDuplicates(["key", "content"]).drop("content"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -180,17 +229,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     wanted = differing.groupBy("row").agg(F.collect_list(F.struct("start", "windows", "key")).alias("runs"))
     texts = docs.join(wanted, "row").dropDuplicates(["row"])
     cut = stored(texts.mapInPandas(_cut, "row long, start long, key long, bytes binary"))
-    kinds = contents.groupBy("key").agg(F.max("kinds").alias("kinds"))
-    size = cut.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
-    cut = cut.join(kinds, "key")
-    indexed = (
-        cut.where(F.col("kinds") <= MOST_CONTENTS)
-        .groupBy(F.pmod(F.xxhash64("key"), F.lit(size // INDEX_BYTES + 1)).alias("index"))
-        .applyInPandas(_index, "row long, low long, high long"))
-    counted = cut.where(F.col("kinds") > MOST_CONTENTS).mapInPandas(_windows, "row long, low long, hash long")
-    repeated = counted.groupBy("hash").count().where("count > 1").select("hash")
-    windows = counted.join(repeated, "hash").select("row", "low", (F.col("low") + WINDOW).alias("high"))
-    spans = whole.unionByName(indexed).unionByName(windows)
+    spans = whole.unionByName(_differing(cut))
     return spans.groupBy("row").agg(F.array_sort(F.collect_set(F.struct("low", "high"))).alias("spans"))
 
 
@@ -218,8 +257,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     start elsewhere in the corpus, the same text included; ``kept`` holds the
     other bytes. Every copy goes, not all but one. Texts are taken as UTF-8;
     null and empty texts have nothing to remove; repeated rows are copies of
-    each other. A string shared by very many different surroundings is counted
-    window by window, so no task holds all of them.
+    each other. Where very many different surroundings share a string they are
+    cut more finely, so no task holds all of them.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     rows = rows.withColumn("row", F.xxhash64("id", "text"))
