@@ -21,6 +21,7 @@ from sensorlake.llm.components import connected_components
 from sensorlake.llm.storage import stored
 
 BLOCK_ROWS = 1024
+BATCH_ROWS = 16 * BLOCK_ROWS
 
 
 def rotate(x: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -98,11 +99,26 @@ def _with_keys(vectors: DataFrame, tables: int, hashes: int) -> DataFrame:
     return vectors.withColumn("keys", F.array_distinct(keys("vector")))
 
 
-def _compare(block: pd.DataFrame, key: int, diagonal: bool, cosine: float) -> pd.DataFrame:
-    """Links of the rows of one block pair, each pair counted only in the first bucket that it shares."""
-    x = _unit(block["vector"])
-    linked = x @ x.T >= cosine
-    np.fill_diagonal(linked, False)
+def _compare_all(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
+    """Links within each block pair of ``rows``."""
+    rows = rows.sort_values(["key", "a", "b"], ignore_index=True)
+    group = rows[["key", "a", "b"]].to_numpy()
+    cuts = [0, *(np.flatnonzero((group[1:] != group[:-1]).any(axis=1)) + 1).tolist(), len(rows)]
+    lengths, unit = rows["vector"].map(len), np.zeros((len(rows), rows["vector"].map(len).max()))
+    for width, same in rows["vector"].groupby(lengths):
+        unit[same.index, :width] = _unit(same)
+    found = [rows.iloc[:0][["id"]].assign(links=0, low=0)]
+    for low, high in zip(cuts, cuts[1:]):
+        linked = unit[low:high] @ unit[low:high].T >= cosine
+        np.fill_diagonal(linked, False)
+        if linked.any():
+            found.append(_links(rows.iloc[low:high], linked, group[low]))
+    return pd.concat(found)
+
+
+def _links(block: pd.DataFrame, linked: np.ndarray, group: np.ndarray) -> pd.DataFrame:
+    """Number of links and smallest reachable id; each pair counts only in the first bucket that it shares."""
+    key, diagonal = group[0], group[1] == group[2]
     if not diagonal:
         side = block["part"].to_numpy()
         linked &= side[:, None] != side[None, :]
@@ -150,10 +166,12 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
     members = members.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     members = members.select("id", "key", "part", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"))
 
-    def compare(group: tuple, block: pd.DataFrame) -> pd.DataFrame:
-        return _compare(block, group[0], group[1] == group[2], cosine)
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        return _compare_all(rows, cosine)
 
-    found = stored(members.join(keyed, "id").groupBy("key", "a", "b")
+    members = stored(members)
+    batch = F.pmod(F.xxhash64("key", "a", "b"), F.lit(members.count() // BATCH_ROWS + 1))
+    found = stored(members.join(keyed, "id").groupBy(batch.alias("batch"))
                    .applyInPandas(compare, "id long, links long, low long"))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     roots = connected_components(found.select(F.col("id").alias("a"), F.col("low").alias("b")))
