@@ -59,6 +59,10 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
     return fingerprints(text)
 
 
+def _in_segment(segment: int, values: Column) -> Column:
+    return F.transform(values, lambda v: F.struct(F.lit(segment).alias("segment"), v.alias("value")))
+
+
 def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
     """Pairs ``(a, b)`` of the distinct values in column ``print`` that differ in 1 to ``max_bits`` bits.
 
@@ -80,8 +84,7 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
             lambda bit: value.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit)),
         )
         tables.append(F.struct(F.lit(i).alias("segment"), value.alias("value")))
-        lookups.append(F.transform(F.array_distinct(F.concat(F.array(value), ball)),
-                                   lambda v, i=i: F.struct(F.lit(i).alias("segment"), v.alias("value"))))
+        lookups.append(_in_segment(i, F.array_distinct(F.concat(F.array(value), ball))))
     table = prints.select(F.col("print").alias("b"), F.inline(F.array(*tables)))
     probes = prints.select(F.col("print").alias("a"), F.inline(F.concat(*lookups)))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))).between(1, max_bits)
