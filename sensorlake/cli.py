@@ -14,7 +14,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from sensorlake.plans import runs
+from sensorlake.plans import jobs, runs
 from sensorlake.sources.workspace import WORKSPACE_CONF, output_path
 
 
@@ -33,8 +33,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     try:
         report = runs.medallion_run(
-            spark, args.data, output_path(spark, args.data, "medallion"),
-            output_path(spark, args.data, "runs"), output_path(spark, args.data, "models"),
+            spark, args.data, runs.run_folder(spark, args.data), *jobs.model_folders(spark, args.data),
             train=not args.no_train,
         )
     except runs.QualityGateFailed as exc:

@@ -29,10 +29,10 @@ def round_half_even(c: Column | str, digits: int) -> Column:
 def micro_units(c: Column | str) -> Column:
     """A measurement as an exact integer count of 10^-6 units.
 
-    ``decimal(18,0)`` keeps the value in Spark's compact long form; its sum is
-    ``decimal(28,0)``, exact for any realistic number of rows.
+    ``decimal(24,0)`` takes values up to 10^18, far beyond any physical
+    measure that a broken sensor may report; its sum is ``decimal(34,0)``.
     """
-    return F.rint(_col(c) * F.lit(10 ** EXACT_SCALE)).cast("decimal(18,0)")
+    return F.rint(_col(c) * F.lit(10 ** EXACT_SCALE)).cast("decimal(24,0)")
 
 
 def rounded_ratio(num: Column, den: Column) -> Column:
@@ -64,6 +64,17 @@ def mean_half_even(c: Column | str, digits: int) -> Column:
     return (rounded_ratio(total, den).cast("double") / F.lit(10.0 ** digits)).cast("double")
 
 
+def mean_of_means(c: Column | str, digits: int) -> Column:
+    """Aggregate: mean of values that are means themselves, rounded half to even.
+
+    Such values do not end after a few decimals, so they are summed with 18 of
+    them and the mean is first rounded to 12, which removes what the division
+    of each value left behind.
+    """
+    mean = F.avg(_col(c).cast("decimal(36,18)"))
+    return F.bround(F.bround(mean.cast("decimal(38,16)"), 12), digits).cast("double")
+
+
 def percent_half_even(part: Column, whole: Column, digits: int) -> Column:
     """``100·part/whole`` for integer counts, rounded half to even; NULL when whole is 0."""
     num = part.cast("decimal(38,0)") * F.lit(10 ** (2 + digits)).cast("decimal(38,0)")

@@ -44,6 +44,11 @@ def densify(
     )
 
 
+def _varies(values: Column) -> Column:
+    """Aggregate: whether the values differ, decided exactly (a variance can miss zero by rounding)."""
+    return F.min(values) < F.max(values)
+
+
 def pearson(x: Column | str, y: Column | str) -> Column:
     """Aggregate: Pearson r over rows where both are non-NULL.
 
@@ -53,7 +58,8 @@ def pearson(x: Column | str, y: Column | str) -> Column:
     x, y = _col(x), _col(y)
     both = x.isNotNull() & y.isNotNull()
     xm, ym = F.when(both, x), F.when(both, y)
-    return F.try_divide(F.covar_samp(xm, ym), F.stddev_samp(xm) * F.stddev_samp(ym))
+    return F.when(_varies(xm) & _varies(ym),
+                  F.try_divide(F.covar_samp(xm, ym), F.stddev_samp(xm) * F.stddev_samp(ym)))
 
 
 def pair_count(x: Column | str, y: Column | str) -> Column:
@@ -70,9 +76,9 @@ def least_squares(x: Column | str, y: Column | str) -> list[Column]:
     x, y = _col(x), _col(y)
     both = x.isNotNull() & y.isNotNull()
     xm, ym = F.when(both, x), F.when(both, y)
-    slope = F.try_divide(F.covar_samp(xm, ym), F.var_samp(xm))
+    slope = F.when(_varies(xm), F.try_divide(F.covar_samp(xm, ym), F.var_samp(xm)))
     intercept = F.avg(ym) - slope * F.avg(xm)
-    r = F.try_divide(F.covar_samp(xm, ym), F.stddev_samp(xm) * F.stddev_samp(ym))
+    r = pearson(x, y)
     r2 = F.when(slope.isNotNull(), r * r)
     return [slope, intercept, r2, F.count_if(both)]
 

@@ -7,6 +7,8 @@ table on the driver.
 
 from __future__ import annotations
 
+from decimal import ROUND_HALF_EVEN, Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -147,6 +149,14 @@ def iqair_cleaning_audit(spark: SparkSession, raw: DataFrame, cleaned: DataFrame
 # ------------------------------------------------------- station audit
 
 
+def frozen_station_rows(sheet: DataFrame) -> DataFrame:
+    """Two-station rows before de-duplication with ``frozen``: six equal PM2.5 values in time order."""
+    rows = silver.two_station_rows(sheet)
+    return series_window(
+        rows, ["station"], ["datetime", "file_name", "row_no"], 5,
+        lambda w: [frozen_flag("pm25", 6, w).alias("frozen")], bucket=F.date_trunc("month", F.col("datetime")))
+
+
 def inmet_cleaning_audit(spark: SparkSession, sheet: DataFrame, cleaned: DataFrame | None = None) -> DataFrame:
     """Step audit of the two-station cleaning, with one clip row per station and measure."""
     parsed_flag = silver.station_time(sheet).isNotNull()
@@ -165,7 +175,8 @@ def inmet_cleaning_audit(spark: SparkSession, sheet: DataFrame, cleaned: DataFra
         clip_aggs.append(F.count_if(c.isNotNull() & ((c < lo) | (c > hi))).alias(m))
     per_station = rows_.groupBy("station").agg(*clip_aggs).collect()
     cleaned = cleaned if cleaned is not None else silver.inmet_two_station_clean(sheet)
-    after = cleaned.agg(F.count(F.lit(1)).alias("n"), F.sum("sensor_frozen_pm25").alias("f")).collect()[0]
+    n_clean = cleaned.count()
+    n_frozen = frozen_station_rows(sheet).agg(F.sum("frozen")).first()[0]
 
     rows = []
 
@@ -184,8 +195,8 @@ def inmet_cleaning_audit(spark: SparkSession, sheet: DataFrame, cleaned: DataFra
                      detail=f"{m} clamped to [{lo}, {hi}]")
     n_union = sum(r["__rows"] for r in per_station)
     step("union_stations", n_union, n_union, detail="block 1 and block 2 rows")
-    step("flag_frozen", n_union, n_union, affected=int(after["f"] or 0), detail="six equal non-NULL pm25 values")
-    step("drop_duplicates", n_union, after["n"], detail="first row per (station, datetime)")
+    step("flag_frozen", n_union, n_union, affected=int(n_frozen or 0), detail="six equal non-NULL pm25 values")
+    step("drop_duplicates", n_union, n_clean, detail="first row per (station, datetime)")
     return spark.createDataFrame(rows, STATION_AUDIT_SCHEMA)
 
 
@@ -208,14 +219,16 @@ def silver_retention(spark: SparkSession, raw: DataFrame, sheet: DataFrame,
     """Raw rows in, cleaned rows out and percent kept, per cleaned table."""
     n_raw = raw.count()
     n_sheet = sheet.count()
-    out = []
-    for name, inp, table in (
-        ("iqair_silver", n_raw, iq), ("inmet_silver", n_sheet, st),
-        ("inmet_two_station_clean", 2 * n_sheet, two),
-    ):
-        n = table.count()
-        from decimal import ROUND_HALF_EVEN, Decimal
+    return retention(spark, [
+        ("iqair_silver", n_raw, iq.count()), ("inmet_silver", n_sheet, st.count()),
+        ("inmet_two_station_clean", 2 * n_sheet, two.count()),
+    ])
+
 
+def retention(spark: SparkSession, tables: list[tuple[str, int, int]]) -> DataFrame:
+    """Percent of rows kept for each ``(table, rows in, rows out)``."""
+    out = []
+    for name, inp, n in tables:
         pct = 0.0 if inp == 0 else float(
             (Decimal(100 * n) / Decimal(inp)).quantize(Decimal("0.1"), ROUND_HALF_EVEN))
         out.append((name, inp, n, pct))

@@ -17,6 +17,7 @@ from sensorlake.functions.calendar import month_abbrev, season
 from sensorlake.functions.numeric import (
     exact_mean,
     mean_half_even,
+    mean_of_means,
     percent_half_even,
     round_half_even,
 )
@@ -337,7 +338,7 @@ def rain_effect(daily: DataFrame) -> DataFrame:
     return classed.filter(F.col("rain_class").isNotNull()).groupBy(
         "station", "rain_class", "class_order"
     ).agg(
-        mean_half_even("pm25_mean", 2).alias("pm25"),
+        mean_of_means("pm25_mean", 2).alias("pm25"),
         F.count(F.lit(1)).alias("n_days"),
     ).select("station", "rain_class", F.col("class_order").cast("int"), "pm25", "n_days")
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.plans import advice, audit, gold, model, quality, runs, silver
 from sensorlake.sources import landing, layers, tables
+from sensorlake.sources.files import write_report
 from sensorlake.sources.workspace import output_path
 
 # ------------------------------------------------------------------ inputs
@@ -50,22 +51,39 @@ def _light_iq(spark: SparkSession, folder: str) -> DataFrame:
     return silver.light_load_iqair(tables.readings(spark, folder))
 
 
+def _report(spark: SparkSession, folder: str, name: str, report: DataFrame) -> DataFrame:
+    """Append a small report (one row per table, step or rule) to the workspace and return its rows."""
+    report = spark.createDataFrame(report.collect(), report.schema)
+    write_report(report, output_path(spark, folder, "reports", name))
+    return report
+
+
 # ------------------------------------------------------------------ silver
 
 
 def iqair_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Sensor silver table: typed, filtered, de-duplicated in file order, stuck flag, calendar and rolling AQI."""
-    return silver.iqair_silver(tables.readings(spark, folder))
+    table = _iq(spark, folder)
+    _report(spark, folder, "iqair_silver", audit.retention(
+        spark, [("iqair_silver", tables.readings(spark, folder).count(), table.count())]))
+    return table
 
 
 def inmet_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Station silver table: first station of each workbook, typed, clamped, de-duplicated, with features."""
-    return silver.inmet_silver(tables.station_sheet(spark, folder))
+    table = _st(spark, folder)
+    _report(spark, folder, "inmet_silver", audit.retention(
+        spark, [("inmet_silver", tables.station_sheet(spark, folder).count(), table.count())]))
+    return table
 
 
 def inmet_two_station_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Both stations of every workbook as one long table, with status masks, clamps and features."""
-    return silver.inmet_two_station_clean(tables.station_sheet(spark, folder))
+    table = _two(spark, folder)
+    _report(spark, folder, "inmet_two_station_steps",
+            audit.inmet_cleaning_audit(spark, tables.station_sheet(spark, folder), table))
+    _report(spark, folder, "inmet_two_station_nulls", audit.null_profile(table))
+    return table.drop("block")
 
 
 def light_load_iqair(spark: SparkSession, folder: str) -> DataFrame:
@@ -289,7 +307,7 @@ def _verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_suite(spark: SparkSession, folder: str) -> DataFrame:
     """One verdict per expectation rule against both silver tables."""
-    return _verdicts(spark, folder)
+    return _report(spark, folder, "quality", _verdicts(spark, folder))
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
@@ -310,19 +328,21 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     return model.train_test_split(model_features(spark, folder)).select("station", "datetime", "split")
 
 
-def _runs(spark: SparkSession, folder: str) -> tuple[str, str]:
-    return output_path(spark, folder, "runs"), output_path(spark, folder, "models")
+def model_folders(spark: SparkSession, folder: str) -> tuple[str, str]:
+    """Where runs and models of the present station input are kept."""
+    key = layers.input_fingerprint(spark, folder, [tables.STATION_SHEET])
+    return output_path(spark, folder, "runs", key), output_path(spark, folder, "models", key)
 
 
 def pm25_model_training(spark: SparkSession, folder: str) -> DataFrame:
     """Train, evaluate, save and record the boosted-tree PM2.5 model."""
-    runs, models = _runs(spark, folder)
+    runs, models = model_folders(spark, folder)
     _, run = model.train_parity(spark, model_features(spark, folder), runs, models)
     return run
 
 
 def _parity_model(spark: SparkSession, folder: str):
-    runs, models = _runs(spark, folder)
+    runs, models = model_folders(spark, folder)
     found = model.latest_model(spark, runs, "parity")
     if found is None:
         found, _ = model.train_parity(spark, model_features(spark, folder), runs, models)
@@ -357,7 +377,7 @@ def scenario_advice(spark: SparkSession, folder: str) -> DataFrame:
 
 def causal_pm25_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train and evaluate the forecast-honest model (past rows, temporal split)."""
-    runs, models = _runs(spark, folder)
+    runs, models = model_folders(spark, folder)
     return model.train_causal(spark, _st(spark, folder), runs, models)
 
 
@@ -366,7 +386,10 @@ def causal_pm25_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed sensor line the silver cleaning drops, with the first reason."""
-    return audit.rejected_readings(tables.readings(spark, folder))
+    return layers.silver_layer(
+        spark, folder, "rejected_readings", [tables.READINGS],
+        lambda: audit.rejected_readings(tables.readings(spark, folder)),
+    )
 
 
 def duplicate_reading_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -376,12 +399,16 @@ def duplicate_reading_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def iqair_cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Rows before and after each sensor cleaning step, with values changed."""
-    return audit.iqair_cleaning_audit(spark, tables.readings(spark, folder))
+    raw = tables.readings(spark, folder)
+    cleaned = layers.silver_layer(
+        spark, folder, "iqair_cleaned", [tables.READINGS], lambda: audit.iqair_clean_for_audit(raw))
+    return _report(spark, folder, "iqair_cleaning", audit.iqair_cleaning_audit(spark, raw, cleaned))
 
 
 def inmet_cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Step audit of the two-station cleaning with clamped values per station and measure."""
-    return audit.inmet_cleaning_audit(spark, tables.station_sheet(spark, folder))
+    steps = audit.inmet_cleaning_audit(spark, tables.station_sheet(spark, folder), _two(spark, folder))
+    return _report(spark, folder, "inmet_cleaning", steps)
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -392,9 +419,9 @@ def null_profile(spark: SparkSession, folder: str) -> DataFrame:
 def silver_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows in, cleaned rows out and percent kept per cleaned table."""
     raw, sheet = tables.readings(spark, folder), tables.station_sheet(spark, folder)
-    return audit.silver_retention(
+    return _report(spark, folder, "silver_retention", audit.silver_retention(
         spark, raw, sheet, _iq(spark, folder), _st(spark, folder), _two(spark, folder),
-    )
+    ))
 
 
 def stuck_sensor_episodes(spark: SparkSession, folder: str) -> DataFrame:
@@ -445,14 +472,14 @@ def gold_aggregations(spark: SparkSession, folder: str) -> DataFrame:
 
 def web_export_document(spark: SparkSession, folder: str) -> DataFrame:
     """Write the single nested export document of aggregates, samples and model outputs."""
-    r, m = _runs(spark, folder)
+    r, m = model_folders(spark, folder)
     return runs.web_export(spark, folder, output_path(spark, folder, "export_run"), r, m)
 
 
 def medallion_run(spark: SparkSession, folder: str) -> DataFrame:
     """The run's step records; a failed quality gate is the last record."""
-    r, m = _runs(spark, folder)
-    out = output_path(spark, folder, "medallion")
+    r, m = model_folders(spark, folder)
+    out = runs.run_folder(spark, folder)
     try:
         return runs.medallion_run(spark, folder, out, r, m)
     except runs.QualityGateFailed:

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.plans import audit, gold, model, quality, silver
-from sensorlake.sources import landing, tables
+from sensorlake.sources import landing, layers, tables
+from sensorlake.sources.workspace import output_path
 
 REPORT_SCHEMA = "step string, status string, seconds double, rows bigint, path string, detail string"
 
@@ -156,10 +157,15 @@ class QualityGateFailed(RuntimeError):
 
 
 def _done(spark: SparkSession, state_path: str) -> set[str]:
-    try:
-        return {r["step"] for r in spark.read.parquet(state_path).filter("status = 'ok'").collect()}
-    except Exception:
+    if not layers.is_table(spark, state_path):
         return set()
+    return {r["step"] for r in spark.read.parquet(state_path).filter("status = 'ok'").collect()}
+
+
+def run_folder(spark: SparkSession, folder: str) -> str:
+    """Output folder of the staged run for the present version of the input tables."""
+    names = [tables.READINGS, tables.STATION_SHEET, tables.LANDINGS, tables.QUALITY_RULES]
+    return output_path(spark, folder, "medallion", layers.input_fingerprint(spark, folder, names))
 
 
 def _mark(spark: SparkSession, state_path: str, row: tuple) -> None:
@@ -171,9 +177,10 @@ def medallion_run(spark: SparkSession, folder: str, out: str, runs_path: str, mo
     """Landing, silver, quality gate, gold and training, in order.
 
     Completed steps are recorded in ``<out>/_run_state``; a rerun after a
-    stop skips them and resumes at the first unfinished step. A critical
-    quality failure records the gate and raises :class:`QualityGateFailed`
-    before any aggregate is written.
+    stop skips them and resumes at the first unfinished step. ``out`` belongs
+    to one version of the input (see :func:`run_folder`). A critical quality
+    failure records the gate and raises :class:`QualityGateFailed` before any
+    aggregate is written.
     """
     state = f"{out}/_run_state"
     done = _done(spark, state)

@@ -18,7 +18,7 @@ runs with ``availableNow`` so one call processes everything that has landed
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -153,10 +153,15 @@ def dedup_stream(spark: SparkSession, landed_dir: str, out_dir: str, checkpoint:
 HOURLY_COLUMNS = ("sensor_location", "window_start", "window_end", "n_rows", "aqi_mean", "pm25_mean")
 
 
+def clock_hour(time: Column) -> Column:
+    """Start of the clock hour, without passing through the session's time zone."""
+    return F.make_timestamp_ntz(F.year(time), F.month(time), F.day(time), F.hour(time), F.lit(0), F.lit(0))
+
+
 def _hourly(lines: DataFrame) -> DataFrame:
     from sensorlake.functions.numeric import exact_mean
 
-    start = F.date_trunc("hour", F.col("created_at")).cast("timestamp_ntz")
+    start = clock_hour(F.col("created_at"))
     return lines.groupBy("sensor_location", start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         exact_mean("aqi").alias("aqi_mean"),
@@ -185,8 +190,8 @@ def hourly_means_stream(spark: SparkSession, landed_dir: str, out_dir: str, chec
     """
 
     def recompute(rows: DataFrame, batch_id: int) -> None:
-        touched = rows.select("sensor_location", F.date_trunc("hour", "created_at").cast(
-            "timestamp_ntz").alias("window_start")).distinct()
+        touched = rows.select("sensor_location", clock_hour(F.col("created_at")).alias(
+            "window_start")).distinct()
         days = [r[0] for r in touched.select(F.to_date("window_start")).distinct().collect()]
         if not days:
             return
