@@ -2,7 +2,8 @@
 
 import re
 
-from sensorlake.plans import jobs
+from sensorlake.plans import jobs, silver
+from sensorlake.sources import tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -15,12 +16,12 @@ def _plan(df, capsys):
 
 def test_silver_plans_push_filters_and_stay_in_the_jvm(spark, data_dir, capsys):
     folder = f"{data_dir}/sf0.001"
-    plan = _plan(jobs.iqair_silver(spark, folder), capsys)
+    plan = _plan(silver.iqair_silver(tables.readings(spark, folder)), capsys)
     assert "PushedFilters: [IsNotNull(sensor_location)" in plan
     assert not any(node in plan for node in PYTHON_NODES)
     # one hash exchange of the full data by (sensor, day) feeds de-duplication and features
     assert len(re.findall(r"hashpartitioning\(sensor_location#\d+, __day#\d+", plan)) >= 1
-    station = _plan(jobs.inmet_silver(spark, folder), capsys)
+    station = _plan(silver.inmet_silver(tables.station_sheet(spark, folder)), capsys)
     assert not any(node in station for node in PYTHON_NODES)
 
 
