@@ -235,6 +235,26 @@ def retention(spark: SparkSession, tables: list[tuple[str, int, int]]) -> DataFr
     return spark.createDataFrame(out, "output string, n_raw bigint, n_clean bigint, pct_kept double")
 
 
+# ------------------------------------------------------------------ gaps
+
+
+def sensor_gaps(iq: DataFrame, longest: str = "INTERVAL 1 HOUR") -> DataFrame:
+    """Pairs of consecutive readings of a sensor that lie more than ``longest`` apart.
+
+    Windows that count rows reach across such gaps. The previous reading comes
+    from the day-bucketed series window, so no task holds a whole series.
+    """
+    times = series_window(
+        iq.select("sensor_location", "created_at"), ["sensor_location"], ["created_at"], 1,
+        lambda w: [F.lag("created_at").over(w).alias("gap_start")], bucket=F.date_trunc("day", F.col("created_at")))
+    gap = F.col("created_at") - F.col("gap_start")
+    seconds = [F.date_part(F.lit(part), gap).cast("double") * size
+               for part, size in (("DAY", 86400), ("HOUR", 3600), ("MINUTE", 60), ("SECOND", 1))]
+    return times.where(gap > F.expr(longest)).select(
+        "sensor_location", "gap_start", F.col("created_at").alias("gap_end"),
+        (seconds[0] + seconds[1] + seconds[2] + seconds[3]).alias("gap_seconds"))
+
+
 # ---------------------------------------------------- stuck-sensor runs
 
 

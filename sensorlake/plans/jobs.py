@@ -424,6 +424,11 @@ def silver_retention(spark: SparkSession, folder: str) -> DataFrame:
     ))
 
 
+def sensor_gap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps of more than an hour between consecutive readings of a sensor."""
+    return audit.sensor_gaps(_iq(spark, folder))
+
+
 def stuck_sensor_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Maximal runs of stuck readings per sensor with span, length and value."""
     return audit.stuck_sensor_episodes(_iq(spark, folder))
