@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.plans import advice, audit, gold, model, quality, runs, silver
-from sensorlake.sources import landing, layers, tables
+from sensorlake.operators.clock import rolling_hours
+from sensorlake.plans import advice, audit, forecast, gold, model, quality, reports, runs, silver
+from sensorlake.sources import deliveries, landing, layers, tables, workbooks
 from sensorlake.sources.files import write_report
 from sensorlake.sources.workspace import output_path
 
@@ -494,3 +495,91 @@ def medallion_run(spark: SparkSession, folder: str) -> DataFrame:
 def standalone_clean_run(spark: SparkSession, folder: str) -> DataFrame:
     """Clean both feeds with audits, cross-check them and write one run report."""
     return runs.standalone_clean_run(spark, folder, output_path(spark, folder, "standalone"))
+
+
+# --------------------------------------------------------- delivered files
+
+
+def ingest_sensor_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Text lines of the delivered sensor CSV files; refused and missing files go to a report."""
+    files = tables.raw_files(spark, folder, "iqair")
+    left_out = deliveries.csv_deliveries(files).where("status != 'loaded'").select("file_id", "file_name", "status", "lacks")
+    write_report(left_out, output_path(spark, folder, "reports", "sensor_files"))
+    return deliveries.reading_lines(files)
+
+
+def landed_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Land delivered files byte for byte and list them; files missing at their origin go to a report."""
+    files = tables.raw_files(spark, folder)
+    skipped = files.where("content is null").select("file_id", "source", "file_name", "origin_path")
+    write_report(skipped, output_path(spark, folder, "reports", "skipped_deliveries"))
+    return deliveries.land_deliveries(files, output_path(spark, folder, "delivered"))
+
+
+def extract_workbook_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Sheet rows of the delivered station workbooks as text, in the layout that the station cleaning reads."""
+    files = tables.raw_files(spark, folder, "inmet").select("file_id", "file_name", "content")
+    return workbooks.to_station_sheet(workbooks.workbook_rows(files))
+
+
+# ----------------------------------------------------------------- reports
+
+DRY_MONTHS = (7, 8, 9, 10)
+
+
+def dashboard_selection(spark: SparkSession, folder: str, months=DRY_MONTHS, sensors=("Eixo Central Norte",)) -> DataFrame:
+    """Summary cards for a choice of months (stations) and sensors."""
+    return reports.selection_cards(_light_st(spark, folder), _light_iq(spark, folder), months, sensors)
+
+
+def rolling_time_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rolling means per sensor over the last 3, 6 and 24 hours of clock time."""
+    return rolling_hours(_iq(spark, folder), "sensor_location", "created_at", ("aqi", "pm25"), (3, 6, 24))
+
+
+def sensor_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every spelling of a sensor's name with the one that stands for it."""
+    return reports.sensor_spellings(_iq(spark, folder))
+
+
+def headline_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard's five headline findings, computed from the cleaned feeds."""
+    iq, st = _iq(spark, folder), _st(spark, folder)
+    return reports.headline_findings(iq, st, gold.daily_station_rollup(st), reports.sensor_spellings(iq))
+
+
+def layer_run_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Figures of every layer of a full run; each layer's report is stored with its run time."""
+    iq, st = _iq(spark, folder), _st(spark, folder)
+    landed = landing.landing_manifest(tables.landings(spark, folder), _contents(spark, folder))
+    per_source = landed.groupBy("source").agg(F.count("*").alias("n"))
+    sources = tables.landings(spark, folder).select("source").distinct().join(per_source, "source", "left")
+    n_iq, n_st = iq.count(), st.count()
+    kept = audit.retention(spark, [
+        ("iqair_silver", tables.readings(spark, folder).count(), n_iq),
+        ("inmet_silver", tables.station_sheet(spark, folder).count(), n_st)])
+    rows = spark.createDataFrame([("iqair", n_iq), ("inmet", n_st)], "feed string, n_rows long")
+    figures = reports.layer_figures("bronze", sources.select("source", F.coalesce("n", F.lit(0)).alias("n_files")), "source", ["n_files"])
+    for layer, table, item, metrics in (
+        ("silver", kept, "output", ["n_raw", "n_clean", "pct_kept"]),
+        ("quality", quality_gate(spark, folder), "feed", ["n_rules", "n_passed", "n_warning", "n_critical"]),
+        ("gold", rows, "feed", ["n_rows"]),
+    ):
+        figures = figures.unionByName(reports.layer_figures(layer, table, item, metrics))
+    figures = spark.createDataFrame(figures.collect(), figures.schema)  # a few rows per feed
+    for layer in ("bronze", "silver", "quality", "gold"):
+        write_report(figures.where(F.col("layer") == layer).withColumn("run_at", F.current_timestamp()),
+                     output_path(spark, folder, "reports", "layers", layer))
+    return figures
+
+
+def export_model_section(spark: SparkSession, folder: str) -> DataFrame:
+    """The export document's model part: scores, set sizes, importances and the fit plot's pairs."""
+    found = _parity_model(spark, folder)
+    pairs = model.actual_vs_predicted(model.predictions(found, model.train_test_split(model_features(spark, folder))))
+    return model.model_section(spark.read.parquet(model_folders(spark, folder)[0]), found, pairs)
+
+
+def pm25_forecast_6h(spark: SparkSession, folder: str) -> DataFrame:
+    """PM2.5 per station six hours ahead, for the latest fifth of the hours."""
+    return forecast.forecasts(spark, _st(spark, folder), *model_folders(spark, folder))

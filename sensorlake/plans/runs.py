@@ -142,6 +142,7 @@ def web_export(spark: SparkSession, folder: str, out: str, runs_path: str, model
     pred = model.predictions(found, model.train_test_split(features))
     parts["feature_importance"] = model.feature_importance(spark, found)
     parts["actual_vs_predicted"] = model.actual_vs_predicted(pred)
+    parts["model"] = model.model_section(spark.read.parquet(runs_path), found, parts["actual_vs_predicted"])
     doc = export_document(parts)
     doc.select("document").coalesce(1).write.mode("overwrite").text(f"{out}/export")
     return spark.read.text(f"{out}/export").select(

@@ -13,6 +13,7 @@ STATION_SHEET = "station_sheet"
 LANDINGS = "landings"
 RIDE_SCENARIOS = "ride_scenarios"
 QUALITY_RULES = "quality_rules"
+RAW_FILES = "raw_files"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -61,3 +62,9 @@ def ride_scenarios(spark: SparkSession, folder: str) -> DataFrame:
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Expectation presets, one row per rule."""
     return read_table(spark, folder, QUALITY_RULES)
+
+
+def raw_files(spark: SparkSession, folder: str, source: str | None = None) -> DataFrame:
+    """Delivered files with their bytes, of one source or of all."""
+    files = read_table(spark, folder, RAW_FILES)
+    return files if source is None else files.where(files["source"] == source)

@@ -1,24 +1,28 @@
-"""Station workbooks (.xlsx) to rows of text, one Spark task per file.
-
-Spark has no Excel source, so the files are read with ``binaryFile`` and
-parsed inside ``mapInPandas`` with the standard library (``zipfile`` and
-``xml.etree``): first sheet, shared and inline strings, sparse cells,
-numbers as written. Rows 1-2 are titles (the station names sit where each
-station block starts), row 3 is the header and every later row is data.
-Repeated header names get ``.1``, ``.2`` suffixes in order, and the header
-keeps its column order, so a status column can be paired with the value
+"""Station workbooks (.xlsx) to rows of text.
+
+Spark has no Excel source, so the bytes are parsed inside pandas functions with
+the standard library: the workbook's first sheet, shared and inline strings,
+sparse cells, numbers as written and dates as text. Rows 1-2 are titles (row 2
+names the stations above their blocks), row 3 is the header and every later row
+is data. Repeated header names get ``.1``, ``.2`` suffixes in order, and the
+header keeps its column order, so a status column can be paired with the value
 column just before it.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import re
-import zipfile
+import sys
 import xml.etree.ElementTree as ET
+import zipfile
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from sensorlake.presets import (
     BLOCK_MEASURES,
@@ -28,12 +32,19 @@ from sensorlake.presets import (
     WORKBOOK_TIME_HEADER,
 )
 
-NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
-ROW_SCHEMA = (
-    "file_name string, row_no int, station_1 string, station_2 string, "
-    "header array<string>, cells array<string>"
-)
-_REF = re.compile(r"^([A-Z]+)(\d+)$")
+# Functions travel to the workers by value; these need only PySpark and the standard library there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+RELATION = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+SHEET_ROWS = ArrayType(StructType([
+    StructField("row_no", IntegerType()), StructField("station_1", StringType()), StructField("station_2", StringType()),
+    StructField("header", ArrayType(StringType())), StructField("cells", ArrayType(StringType())),
+]))
+TITLE_ROW, HEADER_ROW = 2, 3
+# Numbers of the built-in formats that show a date or a time.
+DATE_FORMATS = {*range(14, 23), *range(45, 48)}
+_REF = re.compile(r"^([A-Z]+)\d+$")
 
 
 def _column_index(letters: str) -> int:
@@ -43,21 +54,44 @@ def _column_index(letters: str) -> int:
     return n - 1
 
 
-def _cell_text(cell, shared: list[str]) -> str | None:
-    kind = cell.get("t")
+def _part(z: zipfile.ZipFile, name: str) -> ET.Element:
+    """A part of the workbook, or an empty element when it has none of that name."""
+    return ET.fromstring(z.read(name)) if name in z.namelist() else ET.Element("none")
+
+
+def _text(element: ET.Element) -> str:
+    return "".join(t.text or "" for t in element.iter(f"{MAIN}t"))
+
+
+def _date_styles(styles: ET.Element) -> set[int]:
+    """Positions of the cell styles whose number format shows a date."""
+    own = {int(f.get("numFmtId")): re.sub(r'"[^"]*"|\\.|\[[^\]]*\]', "", f.get("formatCode", "")).lower()
+           for f in styles.iter(f"{MAIN}numFmt")}
+    formats = [int(x.get("numFmtId", 0)) for cells in styles.iter(f"{MAIN}cellXfs") for x in cells]
+    return {i for i, f in enumerate(formats) if f in DATE_FORMATS or re.search("[ymdhs]", own.get(f, ""))}
+
+
+def _cell_text(cell: ET.Element, shared: list[str], dates: set[int], epoch: dt.datetime) -> str | None:
+    kind, value = cell.get("t", "n"), cell.findtext(f"{MAIN}v")
     if kind == "inlineStr":
-        return "".join(t.text or "" for t in cell.iter(f"{{{NS['m']}}}t"))
-    v = cell.find("m:v", NS)
-    if v is None:
+        return _text(cell)
+    if value is None:
         return None
     if kind == "s":
-        return shared[int(v.text)]
-    return v.text
+        return shared[int(value)]
+    if kind == "n" and int(cell.get("s", 0)) in dates:
+        return str(epoch + dt.timedelta(seconds=round(float(value) * 86400)))
+    return value
 
 
-def _first_sheet(z: zipfile.ZipFile) -> str:
-    names = sorted(n for n in z.namelist() if n.startswith("xl/worksheets/sheet") and n.endswith(".xml"))
-    return "xl/worksheets/sheet1.xml" if "xl/worksheets/sheet1.xml" in names else names[0]
+def _first_sheet(z: zipfile.ZipFile, book: ET.Element) -> ET.Element:
+    """The sheet that the workbook lists first, whatever its part is called."""
+    wanted = next((s.get(RELATION) for s in book.iter(f"{MAIN}sheet")), None)
+    for link in _part(z, "xl/_rels/workbook.xml.rels"):
+        if link.get("Id") == wanted:
+            target = link.get("Target")
+            return _part(z, target[1:] if target.startswith("/") else f"xl/{target}")
+    return _part(z, "xl/worksheets/sheet1.xml")
 
 
 def dedupe_header(names: list[str | None]) -> list[str]:
@@ -75,66 +109,54 @@ def dedupe_header(names: list[str | None]) -> list[str]:
     return out
 
 
-def parse_workbook(name: str, content: bytes, header_row: int = 3) -> list[tuple]:
-    """Rows of one workbook as (file_name, row_no, station_1, station_2, header, cells)."""
+def parse_workbook(content: bytes | None) -> list[tuple]:
+    """Data rows of one workbook as (row_no, station_1, station_2, header, cells).
+
+    Missing files, and files cut off on their way, have none.
+    """
+    if not content or not zipfile.is_zipfile(io.BytesIO(content)):
+        return []
     with zipfile.ZipFile(io.BytesIO(content)) as z:
-        shared: list[str] = []
-        if "xl/sharedStrings.xml" in z.namelist():
-            root = ET.fromstring(z.read("xl/sharedStrings.xml"))
-            for si in root.findall("m:si", NS):
-                shared.append("".join(t.text or "" for t in si.iter(f"{{{NS['m']}}}t")))
-        sheet = ET.fromstring(z.read(_first_sheet(z)))
+        shared = [_text(item) for item in _part(z, "xl/sharedStrings.xml").iter(f"{MAIN}si")]
+        dates, book = _date_styles(_part(z, "xl/styles.xml")), _part(z, "xl/workbook.xml")
+        from_1904 = any(p.get("date1904") in ("1", "true") for p in book.iter(f"{MAIN}workbookPr"))
+        epoch = dt.datetime(1904, 1, 1) if from_1904 else dt.datetime(1899, 12, 30)
+        sheet = _first_sheet(z, book)
     rows: dict[int, dict[int, str | None]] = {}
-    for row in sheet.iter(f"{{{NS['m']}}}row"):
-        r = int(row.get("r"))
-        cells = rows.setdefault(r, {})
-        for c in row.findall("m:c", NS):
-            m = _REF.match(c.get("r", ""))
-            if m:
-                cells[_column_index(m.group(1))] = _cell_text(c, shared)
-    head = rows.get(header_row, {})
-    width = max(head) + 1 if head else 0
+    for row in sheet.iter(f"{MAIN}row"):
+        cells = rows.setdefault(int(row.get("r")), {})
+        for c in row.iter(f"{MAIN}c"):
+            place = _REF.match(c.get("r", ""))
+            if place:
+                cells[_column_index(place.group(1))] = _cell_text(c, shared, dates, epoch)
+    head = rows.get(HEADER_ROW, {})
+    width = max(head, default=-1) + 1
     header = dedupe_header([head.get(i) for i in range(width)])
-    titles = [t for _, t in sorted(rows.get(1, {}).items()) if t not in (None, "")]
-    station_1 = titles[1] if len(titles) > 1 else None
-    station_2 = titles[2] if len(titles) > 2 else None
-    out = []
-    for r in sorted(k for k in rows if k > header_row):
-        cells = rows[r]
-        out.append((name, r, station_1, station_2, header, [cells.get(i) for i in range(width)]))
-    return out
+    stations = [t for _, t in sorted(rows.get(TITLE_ROW, {}).items()) if t] + [None, None]
+    return [(r, *stations[:2], header, [rows[r].get(i) for i in range(width)]) for r in sorted(rows) if r > HEADER_ROW]
 
 
-def _parse_batches(batches):
-    import pandas as pd
+@F.pandas_udf(SHEET_ROWS)
+def _sheet_rows(content: pd.Series) -> pd.Series:
+    names = ("row_no", "station_1", "station_2", "header", "cells")
+    return pd.Series([[dict(zip(names, row)) for row in parse_workbook(c)] for c in content], dtype=object)
 
-    cols = ["file_name", "row_no", "station_1", "station_2", "header", "cells"]
-    for pdf in batches:
-        rows = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            rows.extend(parse_workbook(path.rsplit("/", 1)[-1], bytes(content)))
-        yield pd.DataFrame(rows, columns=cols)
 
+def workbook_rows(files: DataFrame) -> DataFrame:
+    """Every sheet row of the workbooks in column ``content``, after the other columns of ``files``."""
+    return files.select(*[c for c in files.columns if c != "content"], F.inline(_sheet_rows("content")))
 
-def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    """Every sheet row of the workbooks matching ``path`` as text, one task per file.
 
-    The parsing functions are shipped to the Python workers by value, so the
-    workers need only PySpark and the standard library.
-    """
-    import sys
-
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    n = max(1, files.select("path").count())
-    return files.repartition(n, "path").mapInPandas(_parse_batches, ROW_SCHEMA)
+def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
+    """Every sheet row of the workbook files matching ``path`` as text."""
+    files = spark.read.format("binaryFile").load(path)
+    return workbook_rows(files.select(F.element_at(F.split("path", "/"), -1).alias("file_name"), "content"))
 
 
-def _cell(header: Column, cells: Column, name: str, offset: int = 0) -> Column:
-    pos = F.array_position(header, F.lit(name))
-    return F.when(pos > 0, F.element_at(cells, (pos + F.lit(offset)).cast("int")))
+def _cell(header: Column, cells: Column, names: list[str], offset: int = 0) -> Column:
+    """The cell under the first of ``names`` that the header has, or ``offset`` columns after it."""
+    pos = F.coalesce(*[F.nullif(F.array_position(header, F.lit(name)), F.lit(0)) for name in names])
+    return F.when(pos.isNotNull(), F.get(cells, (pos + F.lit(offset - 1)).cast("int")))
 
 
 def to_station_sheet(rows: DataFrame) -> DataFrame:
@@ -143,14 +165,16 @@ def to_station_sheet(rows: DataFrame) -> DataFrame:
     A status column is the one right after the value it qualifies.
     """
     h, c = F.col("header"), F.col("cells")
-    cols = ["file_name", "row_no", "station_1", "station_2",
-            _cell(h, c, WORKBOOK_TIME_HEADER).alias("data_hora")]
+    cols = [*[c for c in rows.columns if c not in ("header", "cells")],
+            _cell(h, c, [WORKBOOK_TIME_HEADER]).alias("data_hora")]
     for block, suffix in (("s1", ""), ("s2", ".1")):
         for m in BLOCK_MEASURES[block]:
-            name = WORKBOOK_HEADERS[m] + suffix
+            # Some networks write "SO2 (ug/m3)" where others write "SO2_ug/m3 (ug/m3)".
+            head = WORKBOOK_HEADERS[m]
+            names = [head + suffix, re.sub("_ug/m3 |_ppm ", " ", head) + suffix]
             if block == "s2" and m == "rad":
-                name = WORKBOOK_BLOCK2_RAD
-            cols.append(_cell(h, c, name).alias(f"{block}_{m}"))
+                names.append(WORKBOOK_BLOCK2_RAD)
+            cols.append(_cell(h, c, names).alias(f"{block}_{m}"))
             if m in BLOCK_STATUS[block]:
-                cols.append(_cell(h, c, name, 1).alias(f"{block}_{m}_status"))
+                cols.append(_cell(h, c, names, 1).alias(f"{block}_{m}_status"))
     return rows.select(*cols)

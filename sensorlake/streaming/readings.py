@@ -12,23 +12,15 @@ runs with ``availableNow`` so one call processes everything that has landed
   latest row per key.
 * :func:`hourly_means_stream` - hourly windows per sensor over the
   de-duplicated stream; each batch recomputes only the windows it touched.
-* :func:`frozen_alerts_stream` - per-sensor state over the last six values
-  (``applyInPandasWithState``) raising an alert on every stuck reading.
+* :func:`silver_upsert_stream` - the silver table, rebuilt from each change on.
+* :func:`frozen_alerts_stream` - an alert on every stuck reading of that table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from sensorlake.functions.calendar import calendar_columns
 from sensorlake.plans import silver
@@ -111,13 +103,15 @@ def dedup_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def _write_updates(batch: DataFrame, batch_id: int, out_dir: str) -> DataFrame:
+    """Write a batch's updated keys and return them read back, so later steps don't run the batch again."""
+    path = f"{out_dir}/log/batch_id={batch_id}"
     rows = batch.select(*KEY, "line.*").withColumn("day", F.to_date("created_at"))
     (
         rows.write.mode("overwrite")
         .partitionBy("day")
-        .parquet(f"{out_dir}/log/batch_id={batch_id}")
+        .parquet(path)
     )
-    return rows
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def dedup_stream(spark: SparkSession, landed_dir: str, out_dir: str, checkpoint: str,
@@ -207,67 +201,17 @@ def hourly_means_stream(spark: SparkSession, landed_dir: str, out_dir: str, chec
 
 # ---------------------------------------------------------- stuck alerts
 
-ALERT_SCHEMA = StructType([
-    StructField("sensor_location", StringType()),
-    StructField("created_at", TimestampNTZType()),
-    StructField("aqi", DoubleType()),
-    StructField("window", LongType()),
-])
-STATE_SCHEMA = StructType([
-    StructField("last_us", LongType()),
-    StructField("values", ArrayType(DoubleType())),
-])
-
-
-def _stuck_updater(window: int):
-    import pandas as pd
-
-    def update(key, batches, state):
-        prior = state.get if state.exists else (None, [])
-        last_us, values = prior[0], list(prior[1] or [])
-        frame = pd.concat(list(batches), ignore_index=True).sort_values("created_at", kind="stable")
-        out = []
-        for ts, aqi in zip(frame["created_at"], frame["aqi"]):
-            us = int(pd.Timestamp(ts).value // 1000)
-            if last_us is not None and us == last_us:
-                continue
-            values = (values + [None if pd.isna(aqi) else float(aqi)])[-window:]
-            last_us = us
-            if len(values) == window and None not in values and len(set(values)) == 1:
-                out.append((key[0], ts, values[-1], window))
-        state.update((last_us, values))
-        yield pd.DataFrame(out, columns=["sensor_location", "created_at", "aqi", "window"])
-
-    return update
-
 
 def frozen_alerts_stream(spark: SparkSession, landed_dir: str, out_dir: str, checkpoint: str,
-                         window: int = 6, max_files: int = 4) -> DataFrame:
-    """Alert on each reading whose sensor repeated the same AQI ``window`` times in a row.
+                         max_files: int = 4) -> DataFrame:
+    """Alert on each reading whose sensor repeated the same AQI six times in a row.
 
-    State per sensor is the last ``window`` values and the last time seen, so
-    it stays bounded however long the series runs. Readings are taken in
-    arrival order, time-sorted within a batch; a repeated time is skipped.
+    Late and re-sent lines change which readings are neighbours, so alerts come
+    from the silver rows that each batch rebuilds around its changes: a late
+    line can raise an alert or withdraw one.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    _use_rocksdb(spark)
-    cleaned = silver.clean_readings(readings_stream(spark, landed_dir, max_files)).select(
-        "sensor_location", "created_at", "aqi"
-    )
-    alerts = cleaned.groupBy("sensor_location").applyInPandasWithState(
-        _stuck_updater(window), ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    q = (
-        alerts.writeStream.format("parquet")
-        .option("path", out_dir)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(q)
-    return spark.read.schema(ALERT_SCHEMA).parquet(out_dir)
+    table = silver_upsert_stream(spark, landed_dir, out_dir, checkpoint, max_files)
+    return table.where("sensor_frozen = 1").select("sensor_location", "created_at", "aqi")
 
 
 # ---------------------------------------------------------- silver upsert

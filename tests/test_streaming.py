@@ -82,10 +82,11 @@ def test_hourly_means_and_silver_upsert_equal_batch(spark, scratch):
     assert os.path.isdir(f"{scratch}/u/files")
 
 
-def test_frozen_alerts(spark, scratch):
-    rows = [_line("f.csv", i, f"2025-01-01 00:{i:02d}:00", "S9", "40" if i < 8 else "41") for i in range(10)]
-    _land(spark, f"{scratch}/in", [rows[:4], rows[4:]])
+def test_stuck_alerts_follow_late_and_resent_lines(spark, scratch):
+    rows = [_line("f.csv", i, f"2025-01-01 00:{i:02d}:00", "S9", "40" if i < 12 else "41") for i in range(14)]
+    late = [_line("g.csv", 1, "2025-01-01 00:02:30", "S9", "7"), _line("g.csv", 2, "2025-01-01 00:09:00", "S9", "8")]
+    _land(spark, f"{scratch}/in", [rows[:4] + rows[5:], [rows[4], *late]])
     alerts = streams.frozen_alerts_stream(spark, f"{scratch}/in/*/*.parquet", f"{scratch}/out",
                                           f"{scratch}/ck", max_files=1)
-    times = sorted(r["created_at"].minute for r in alerts.collect())
-    assert times == [5, 6, 7]
+    # the late 7 breaks the first run; the re-sent 8 loses to the line before it
+    assert sorted(r["created_at"].minute for r in alerts.collect()) == [8, 9, 10, 11]
