@@ -26,6 +26,8 @@ WORD = regex.compile(r"\p{L}+")
 UNKNOWN = "und"
 PIECE_BYTES = 8
 WORD_BYTES = 64
+# Characters predicted at a time, so that words common to many texts are scored once.
+PREDICTED_CHARS = 8_000_000
 
 
 @lru_cache(maxsize=2)
@@ -49,29 +51,34 @@ def _batches(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield np.array([place[r][0] for r in part]), text.astype(np.uint64)
 
 
-def _edges(text: np.ndarray, vocabulary: np.ndarray) -> list[tuple[int, int, np.ndarray]]:
-    """``(start, end, piece)`` of every cut-out of the words; a cut-out outside the vocabulary has the last index."""
+Edge = tuple[int, int, np.ndarray, np.ndarray]
+
+
+def _edges(text: np.ndarray, vocabulary: np.ndarray) -> list[Edge]:
+    """``(start, end, words, pieces)`` of the cut-outs that are pieces, by their end."""
     edges = []
     for start in range(text.shape[1]):
         key = np.zeros(len(text), np.uint64)
         for end in range(start + 1, min(start + PIECE_BYTES, text.shape[1]) + 1):
             key = key << np.uint64(8) | text[:, end - 1]
             found = np.minimum(np.searchsorted(vocabulary, key), len(vocabulary) - 1)
-            edges.append((start, end, np.where(vocabulary[found] == key, found, len(vocabulary))))
+            words = np.flatnonzero(vocabulary[found] == key)
+            if len(words):
+                edges.append((start, end, words, found[words]))
     return sorted(edges, key=lambda e: e[1])
 
 
-def _forward(edges: list[tuple[int, int, np.ndarray]], length: int, p: np.ndarray) -> list[np.ndarray]:
-    total = [np.zeros((len(edges[0][2]), p.shape[1])) for _ in range(length + 1)]
+def _forward(edges: list[Edge], text: np.ndarray, p: np.ndarray) -> list[np.ndarray]:
+    total = [np.zeros((len(text), p.shape[1])) for _ in range(text.shape[1] + 1)]
     total[0] += 1.0
-    for start, end, piece in edges:
-        total[end] += total[start] * p[piece]
+    for start, end, words, piece in edges:
+        total[end][words] += total[start][words] * p[piece]
     return total
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Piece probabilities, one column per language; the last row, for cut-outs that are no piece, is zero."""
+    """Piece probabilities, one column per language."""
 
     path: str
     languages: tuple[str, ...]
@@ -81,7 +88,7 @@ class LanguageModel:
         """Log probability of each word in each language."""
         logs = np.zeros((len(words), len(self.languages)))
         for place, text in _batches(words):
-            total = _forward(_edges(text, pieces(self.path)), text.shape[1], self.p)
+            total = _forward(_edges(text, pieces(self.path)), text, self.p)
             np.add.at(logs, place, np.log(np.maximum(total[-1], 1e-300)))
         return logs
 
@@ -89,16 +96,15 @@ class LanguageModel:
         """Expected uses of each piece; ``counts`` has a column per language."""
         uses = np.zeros(self.p.shape)
         for place, text in _batches(words):
-            n = text.shape[1]
             edges = _edges(text, pieces(self.path))
-            forward = _forward(edges, n, self.p)
-            backward = [np.zeros_like(forward[0]) for _ in range(n)] + [np.ones_like(forward[0])]
-            for start, end, piece in sorted(edges, key=lambda e: -e[0]):
-                backward[start] += self.p[piece] * backward[end]
+            forward = _forward(edges, text, self.p)
+            backward = [np.zeros_like(forward[0]) for _ in forward[1:]] + [np.ones_like(forward[0])]
+            for start, end, word, piece in sorted(edges, key=lambda e: -e[0]):
+                backward[start][word] += self.p[piece] * backward[end][word]
             share = counts[place] / np.maximum(forward[-1], 1e-300)
-            for start, end, piece in edges:
-                np.add.at(uses, piece, forward[start] * self.p[piece] * backward[end] * share)
-        return uses[:-1]
+            for start, end, word, piece in edges:
+                np.add.at(uses, piece, forward[start][word] * self.p[piece] * backward[end][word] * share[word])
+        return uses
 
 
 def fit(docs: DataFrame, path: str, text_col: str = "text", lang_col: str = "lang",
@@ -120,7 +126,7 @@ def fit(docs: DataFrame, path: str, text_col: str = "text", lang_col: str = "lan
         picked.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
         .groupBy("word").pivot("lang", list(languages)).count().na.fill(0))
     size = len(pieces(path))
-    p = np.vstack([np.full((size, len(languages)), 1.0 / size), np.zeros((1, len(languages)))])
+    p = np.full((size, len(languages)), 1.0 / size)
     for _ in range(rounds):
         model = LanguageModel(path, languages, p)
 
@@ -136,7 +142,7 @@ def fit(docs: DataFrame, path: str, text_col: str = "text", lang_col: str = "lan
         total = np.full((size, len(languages)), 0.1)
         if len(sums):
             total[sums["piece"].to_numpy()] += np.stack(sums["uses"].to_numpy())
-        p = np.vstack([total / total.sum(axis=0), np.zeros((1, len(languages)))])
+        p = total / total.sum(axis=0)
     return LanguageModel(path, languages, p)
 
 
@@ -150,7 +156,8 @@ def predict(text: Column, model: LanguageModel | None) -> Column:
     @F.pandas_udf("lang string, score double")
     def languages(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.concat([_predict(texts.iloc[i:i + 500], model) for i in range(0, len(texts), 500)] or [_predict(texts, None)])
+            part = texts.str.len().fillna(0).cumsum() // PREDICTED_CHARS
+            yield pd.concat([_predict(t, model) for _, t in texts.groupby(part.to_numpy())] or [_predict(texts, None)])
 
     return languages(text)
 
