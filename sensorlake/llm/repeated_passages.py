@@ -25,6 +25,7 @@ from sensorlake.llm.storage import stored
 
 WINDOW = 400
 SEED_BYTES = 32
+SLACK = 16
 SEEDS = WINDOW - SEED_BYTES + 1
 BLOCK_BYTES = 1 << 20
 INDEX_BYTES = 2 << 20
@@ -88,24 +89,32 @@ def window_runs(texts: list[bytes]) -> Iterator[tuple[int, int, int, int, int, b
 
 
 def _suffix_order(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted suffixes, and the rank of each by its first 256 bytes, by doubling the compared length."""
+    """Sorted suffixes, and the rank of each by its first 256 bytes or more, by doubling the compared length.
+
+    Equal suffixes share the first place of their group as rank, and only
+    groups of several are sorted again.
+    """
     n = len(text)
-    key, width = text.astype(np.uint64) + np.uint64(0), 1
+    key, width = text.astype(np.uint64), 1
     while width < 8:
         key = key << np.uint64(8 * width) | np.append(key[width:], np.zeros(min(width, n), np.uint64))[:n]
         width *= 2
-    at_256 = None
+    order, places, ranks, at_256 = np.argsort(key), np.arange(n), np.empty(n, np.int64), None
+    key = key[order]
     while True:
-        order = np.argsort(key)
-        ranks = np.empty(n, np.int64)
-        ranks[order] = np.cumsum(np.append([0], key[order[1:]] != key[order[:-1]]))
-        if at_256 is None and width >= 256 or ranks[order[-1]] == n - 1:
-            at_256 = ranks if at_256 is None else at_256
-        if ranks[order[-1]] == n - 1:
-            return order, at_256
-        after = np.zeros(n, np.int64)
-        after[:max(n - width, 0)] = ranks[width:] + 1
-        key, width = ranks * (n + 1) + after, 2 * width
+        new = np.append(True, key[1:] != key[:-1])
+        ranks[order[places]] = places[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
+        if at_256 is None and width >= 256:
+            at_256 = ranks.copy()
+        places = places[~(new & np.append(new[1:], True))]
+        if not len(places):
+            return order, ranks if at_256 is None else at_256
+        suffixes = order[places]
+        after = np.where(suffixes + width < n, ranks[np.minimum(suffixes + width, n - 1)] + 1, 0)
+        key = ranks[suffixes] * (n + 1) + after
+        sort = np.argsort(key)
+        order[places], key = suffixes[sort], key[sort]
+        width *= 2
 
 
 def repeated_intervals(contents: list[bytes]) -> list[tuple[int, int, int]]:
@@ -152,7 +161,38 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 "bytes": [data[r["start"]:r["start"] + r["windows"] + WINDOW - 1] for r in runs]})
 
 
+def may_repeat(contents: list[bytes]) -> np.ndarray:
+    """False for contents that share no ``WINDOW`` bytes with another one, nor within themselves.
+
+    Holds for contents whose windows all have the same smallest hash: equal
+    windows then have it at the same place. So contents are told apart by the
+    bytes around each place of their smallest hash, up to ``SLACK`` bytes
+    short of a window, for every ``SLACK``-th way to lay a window over it.
+    """
+    lengths = np.array([len(c) for c in contents])
+    begins = np.cumsum(lengths) - lengths
+    hashes = _seed_hashes(np.frombuffer(b"".join(contents), np.uint8))
+    owner = np.repeat(np.arange(len(contents)), lengths)[:len(hashes)]
+    inside = np.arange(len(hashes)) <= (begins + lengths - SEED_BYTES)[owner]
+    least = np.minimum.reduceat(np.where(inside, hashes, np.uint64(2**64 - 1)), begins)
+    places = np.flatnonzero(inside & (hashes == least[owner]))
+    first, last = begins[owner[places]], (begins + lengths - SEED_BYTES)[owner[places]]
+    span = WINDOW - SEED_BYTES - SLACK
+    repeats = np.zeros(len(contents), bool)
+    for left in range(0, span + 1, SLACK):
+        fits = (places - left >= first) & (places - left + span <= last)
+        at, key = places[fits] - left, np.zeros(np.count_nonzero(fits), np.uint64)
+        for step in range(0, span + 1, SEED_BYTES):
+            key = (key ^ key >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + hashes[at + step]
+        _, same, count = np.unique(key, return_inverse=True, return_counts=True)
+        repeats[owner[at[count[same] > 1]]] = True
+    return repeats
+
+
 def _index(group: pd.DataFrame) -> pd.DataFrame:
+    group = group[may_repeat(group["bytes"].tolist())]
+    if group.empty:
+        return pd.DataFrame({"row": [], "low": [], "high": []}, dtype="int64")
     found = np.array(repeated_intervals(group["bytes"].tolist()), np.int64).reshape(-1, 3)
     start = group["start"].to_numpy()[found[:, 0]]
     return pd.DataFrame({"row": group["row"].to_numpy()[found[:, 0]], "low": start + found[:, 1], "high": start + found[:, 2]})
