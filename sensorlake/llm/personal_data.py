@@ -2,8 +2,9 @@
 
 Pattern rules find e-mail addresses, IP addresses, card numbers and phone
 numbers. Further candidates (long identifiers, keys, numbers glued to their
-neighbours) get votes from labelers: shapes, a gazetteer of words that announce
-a secret, and context. Expectation-maximisation estimates each labeler's
+neighbours, national phone and grouped identity numbers, and whatever follows a
+word that announces a secret) get votes from labelers: shapes, a gazetteer of
+those words, and context. Expectation-maximisation estimates each labeler's
 reliability from their agreements alone; the resulting soft labels train a
 logistic classifier of spans. Everything that touches documents is built from
 Spark's own functions; only counts of vote patterns, at most two to the number
@@ -30,15 +31,40 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-CANDIDATE = (
-    r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])"
-    r"|(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{12,}+"
-)
 # Words that announce a secret or a personal number just before it.
 GAZETTEER = (
     "password", "passwd", "pwd", "secret", "token", "key", "card", "account", "iban", "phone", "tel", "mobile",
     "passport", "ssn", "licence", "license", "login", "pin",
 )
+# National phone numbers, and identity and account numbers written in groups.
+NATIONAL_PHONE = (
+    r"\([0-9]{2,5}\)[ .-]?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,3}|[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}"
+    r"|0[0-9]{1,4}[ /-][0-9]{3,4}[ -]?[0-9]{3,5}|0[0-9](?:[ .][0-9]{2}){4}"
+)
+GROUPED_IDENTITY = (
+    r"[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}|[0-9]{3}\.[0-9]{3}\.[0-9]{3}-[0-9]{2}"
+    r"|[A-Z]{2}[0-9]{2}(?: [0-9A-Z]{4}){2,7}(?: [0-9A-Z]{1,3})?|[A-Z]{2}(?: [0-9]{2}){3} [A-Z]"
+)
+# What may stand between a word of the gazetteer and its value, as in "passport no. C01X00T47".
+_LINK = r"s?(?:[ _](?:number|code|no|nr|is))?[\"')]{0,2}[\s:=#.]{1,3}[\"'(]?"
+_GROUP = "[A-Z]{0,3}[0-9][0-9A-Z]*+"
+_STOP = r"\s\"'<>,;"
+# The value after such a word: groups with four digits or more, or anything of four characters with a
+# digit. Only after "password:" and the like can it be without digits. The first look-ahead passes over
+# plain words before the costly look-behind.
+_ANNOUNCED = (
+    rf"(?=[^{_STOP}:=#.0-9]{{0,40}}+[^{_STOP}])(?=[^{_STOP}:=#.])(?<=[\s:=#.\"'(])"
+    rf"(?<=(?<![A-Za-z])(?i:(?:{'|'.join(GAZETTEER)}){_LINK}))"
+    rf"(?:(?=(?:[ ./()-]{{0,2}}[A-Z]{{0,3}}[0-9]){{4}})(?:\([0-9]{{1,5}}\)[ .-]?)?{_GROUP}(?:[ ./-]{_GROUP})*+(?![^{_STOP}.:!?)\]}}])"
+    rf"|(?=[^{_STOP}]*[0-9])[^{_STOP}(][^{_STOP}]{{2,}}[^{_STOP}.:!?)\]}}])"
+    rf"|(?<=[=:]\s?[\"']?)(?<=(?i:password|passwd|pwd|secret|login)[\"']?\s?[=:]\s?[\"']?)"
+    rf"[^{_STOP}:=.()\[\]{{}}]{{4,}}+(?![(\[]|\.\w)"
+)
+CANDIDATE = (
+    r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])"
+    rf"|(?<![A-Za-z0-9])(?:(?=[(0-9A-Z])(?<![0-9][.-])(?:{NATIONAL_PHONE}|{GROUPED_IDENTITY})(?![A-Za-z0-9]|[.-][0-9])"
+    rf"|{_ANNOUNCED}|(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{{12,}}+)"
+)
 BEFORE_CHARS = 24
 _SPAN = "struct<start:bigint,end:bigint,value:string,before:string>"
 
@@ -102,16 +128,27 @@ def _matches(field: str, pattern: str) -> Callable[[Column, Column], Column]:
     return lambda c, base: F.regexp_like(c[field], F.lit(pattern))
 
 
+def _dated(c: Column) -> Column:
+    """True for a year, date or version number that nothing assigns and no word for a secret announces."""
+    plain = r"^(?:(?:19|20)[0-9]{2}(?:[./-][0-9]{1,2}){0,2}|v?[0-9]{1,2}(?:[./-][0-9]{1,4}){1,3})$"
+    meant = rf"(?i)(?:[=:]\s?[\"']?|(?:password|passwd|pwd|login|pin){_LINK})$"
+    return F.regexp_like(c["value"], F.lit(plain)) & ~F.regexp_like(c["before"], F.lit(meant))
+
+
 # Signals of a candidate ``c`` in a text with the spans ``base``: what each votes for (1 personal
 # data, -1 anything else, 0 no vote, only a feature of the classifier) and when it fires.
 SIGNALS: dict[str, tuple[int, Callable[[Column, Column], Column]]] = {
     "key_shape": (1, _matches("value", "^[A-Z]{4}[0-9A-Z]{16}$")),
     "hex_shape": (1, _matches("value", "^(?=.*[a-f])[0-9a-f]{16,}$")),
     "check_digit": (1, lambda c, base: _numeric(c) & F.length(c["value"]).between(13, 19) & passes_luhn(c["value"])),
-    "phone_shape": (1, _matches("value", r"^\+")),
-    "no_check_digit": (-1, lambda c, base: _numeric(c) & ~passes_luhn(c["value"])),
-    "few_digits": (-1, _matches("value", "^(?:[A-Za-z]{4,}[0-9]?)+$")),
-    "announced": (1, _matches("before", rf"(?i)(?:{'|'.join(GAZETTEER)})\W{{0,4}}$")),
+    "phone_shape": (1, _matches("value", rf"^(?:\+.*|{NATIONAL_PHONE})$")),
+    "identity_shape": (1, _matches("value", f"^(?:{GROUPED_IDENTITY})$")),
+    "no_check_digit": (-1, lambda c, base: _numeric(c) & (F.length(c["value"]) >= 12) & ~passes_luhn(c["value"])),
+    "few_digits": (-1, _matches("value", "^(?=.{12})(?:[A-Za-z]{4,}[0-9]?)+$")),
+    "plain_word": (-1, _matches("value", "^[A-Za-z]+$")),
+    "date_or_version": (-1, lambda c, base: _dated(c)),
+    "announced": (1, lambda c, base: ~_dated(c) & F.regexp_like(
+        c["before"], F.lit(rf"(?i)(?:{'|'.join(GAZETTEER)})(?:\W{{0,4}}|{_LINK})$"))),
     "assigned": (1, _matches("before", "[=:] ?[\"']?$")),
     "near_personal_data": (1, lambda c, base: F.exists(
         base, lambda b: (b["start"] - c["end"] < 40) & (c["start"] - b["end"] < 40))),
@@ -136,7 +173,8 @@ def scanned(docs: DataFrame, text_col: str) -> DataFrame:
 
     def with_signals(c: Column) -> Column:
         bits = [F.when(fires(c, F.col("base")), 1 << i).otherwise(0) for i, (_, fires) in enumerate(SIGNALS.values())]
-        kind = F.when(F.startswith(c["value"], F.lit("+")), "phone_like").when(_numeric(c), "number").otherwise("secret")
+        phone = F.regexp_like(c["value"], F.lit(rf"^(?:\+.*|{NATIONAL_PHONE})$"))
+        kind = F.when(phone, "phone_like").when(F.regexp_like(c["value"], F.lit("^[0-9 ./()-]+$")), "number").otherwise("secret")
         return F.struct(kind.alias("kind"), c["start"].alias("start"), c["end"].alias("end"), reduce(Column.__add__, bits).alias("bits"))
 
     return rows.select("doc", "text", "base", F.transform(free, with_signals).alias("candidates"))

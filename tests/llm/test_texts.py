@@ -54,6 +54,24 @@ def test_personal_data(spark):
     assert personal_data.personal_data(df.limit(0)).count() == 0
 
 
+# Numbers and passwords made up for this test, with the part that is personal.
+SHORT_OR_GROUPED = [
+    ("SSN 123-45-6789", "123-45-6789"), ("phone (202) 555-0143", "(202) 555-0143"), ("passport C01X00T47", "C01X00T47"),
+    ("password=hunter2", "hunter2"), ("password: dragon.", "dragon"), ("PIN code 1984", "1984"),
+    ("ask 020 7946 0958 first", "020 7946 0958"), ("account no. 12345678, thanks", "12345678"),
+    ("iban DE89 3704 0044 0532 0130 00", "DE89 3704 0044 0532 0130 00"), ('{"password": "p@ss-w0rd!x"}', "p@ss-w0rd!x"),
+    ("the key findings of 2021", None), ("License, Version 2.0", None), ("license v2.0.1 and key 2021", None),
+    ("a hotel 1234, a monkey 55555", None), ("from 2021-01-15 to 12.05.2023", None), ("password manager", None),
+]
+
+
+def test_short_and_grouped_personal_data(spark):
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(SHORT_OR_GROUPED)], "doc_id long, text string")
+    got = {r["doc_id"]: r["spans"] for r in personal_data.personal_data(df).collect()}
+    found = [[t[s["start"]:s["end"]] for s in got[i]] for i, (t, _) in enumerate(SHORT_OR_GROUPED)]
+    assert found == [[value] if value else [] for _, value in SHORT_OR_GROUPED]
+
+
 def test_quality_measurements_and_ablations(docs, texts, no_docs):
     entries = quality_rules.ledger(docs)
     for row in entries.collect():
