@@ -94,7 +94,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     by it hold the target weights at every point of the training run. Within
     a source, blocks are used whole and in a random order per epoch; only the
     block in which the budget ends is cut, after the document that reaches it.
-    Null and empty texts have no tokens and travel with their block; a corpus
+    Null and empty texts have no tokens and travel with their block; a block
+    without tokens is used in epoch 0 whatever is left of the budget. A corpus
     without any token is returned once, in epoch 0.
 
     A source of any size is spread over ``blocks`` blocks by the hash of the
@@ -125,9 +126,9 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 .orderBy(F.xxhash64(F.lit(seed), "epoch", "key", "block"), "block")
                 .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
         .withColumn("left", F.col("budget") - F.col("before"))
-        .where("left > 0")
-        .select("key", "block", "epoch", "left", (F.col("left") < F.col("block_tokens")).alias("cut"),
-                (F.col("before") / F.col("budget")).alias("mix_position"))
+        .where("left > 0 or (epoch = 0 and block_tokens = 0)")
+        .select("key", "block", "epoch", "left", F.expr("block_tokens > 0 and left < block_tokens").alias("cut"),
+                F.when(F.col("left") > 0, F.col("before") / F.col("budget")).otherwise(1.0).alias("mix_position"))
     )
     whole = rows.join(uses.where("not cut"), ["key", "block"])
     order = Window.partitionBy("key", "block").orderBy(F.xxhash64(F.lit(seed), "epoch", "id"), "id")

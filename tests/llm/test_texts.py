@@ -103,3 +103,12 @@ def test_mix_reaches_its_weights(spark, no_docs):
     limited = mixing.mix_sources(df, target_entropy=1.0, max_repeats=2, blocks=16).toPandas()
     assert limited.groupby("doc_id").size().max() == 2
     assert mixing.mix_sources(no_docs).count() == 0
+
+
+def test_mix_uses_documents_without_tokens(spark):
+    rows = [(i, None if i % 3 == 0 else "" if i % 3 == 1 else "w w", "a" if i < 50 else "b") for i in range(60)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for seed in range(3):
+        uses = mixing.mix_sources(df, seed=seed).toPandas()
+        assert set(uses["doc_id"]) == set(range(60))
+        assert uses["mix_position"].between(0, 1).all()
