@@ -35,9 +35,14 @@ def personal_data_masked(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every document at least once, those of small sources repeated towards equal weights."""
-    uses = mixing.mix_sources(docs).select("doc_id")
-    return docs.join(uses, "doc_id").select(*docs.columns)
+    """Every document at least once, those of small sources repeated towards equal weights.
+
+    Rows are numbered first, as ids can be missing or repeated; the numbers are
+    stored because they would change if a lost task were run again.
+    """
+    numbered = stored(docs.withColumn("row_number", F.monotonically_increasing_id()))
+    uses = mixing.mix_sources(numbered, id_col="row_number").select("row_number")
+    return numbered.join(uses, "row_number").select(*docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sensorlake.llm import byte_bpe, mixing, personal_data, quality_rules
 
 
@@ -105,6 +106,13 @@ def test_mix_reaches_its_weights(spark, no_docs):
     assert mixing.mix_sources(no_docs).count() == 0
 
 
+def test_mixed_sources_keep_missing_and_repeated_ids(spark):
+    rows = [(None if i < 5 else i // 2, f"w{i} w w", "a") for i in range(20)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mixed_sources(spark, df, "")
+    assert Counter(map(tuple, mixed.collect())) == Counter(rows)
+
+
 def test_mix_uses_documents_without_tokens(spark):
     rows = [(i, None if i % 3 == 0 else "" if i % 3 == 1 else "w w", "a" if i < 50 else "b") for i in range(60)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string")
