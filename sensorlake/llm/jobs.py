@@ -1,8 +1,8 @@
 """Corpus jobs over a data folder: each takes ``(spark, folder)`` and returns one row per document or use.
 
 A folder holds ``documents`` (``doc_id``, ``text``, ``lang``, ``source``),
-``labels`` (``doc_id``, ``quality``, ``toxic``) and ``embeddings`` (``vec_id``,
-``embedding``) as ``<name>.parquet``.
+``labels`` (``doc_id``, ``quality``, ``toxic``), ``embeddings`` (``vec_id``,
+``embedding``) and ``benchmark`` (``item_id``, ``text``) as ``<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm import (
-    byte_bpe, embedding_duplicates, language_id, mixing, personal_data, quality_classifier,
-    quality_rules, repeated_passages, simhash, toxicity,
+    byte_bpe, embedding_duplicates, language_id, license_scan, mixing, personal_data, quality_classifier,
+    quality_rules, ranked_search, repeated_passages, simhash, toxicity, vector_clusters,
 )
 from sensorlake.llm.storage import held_out, stored
 from sensorlake.sources.tables import table_path
@@ -113,3 +113,27 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit(docs.where(~held), _table(spark, folder, "labels"))
     scored = docs.select("doc_id", held.alias("held_out"), toxicity.score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, to find where a benchmark leaks into the corpus."""
+    return ranked_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), keep=20)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document states: places of the fixed phrases, and labels of all rules."""
+    found = license_scan.license_detections(_table(spark, folder, "documents"))
+    starts, base = F.col("phrases.start"), F.col("phrases.label")
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), listed(base).alias("base_labels"),
+        listed(F.concat(base, F.col("detections.label"))).alias("labels"), license_scan.confidence(F.col("detections")).alias("score"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster and distance of every embedding, with the inertia of each cluster."""
+    return vector_clusters.cluster_vectors(_table(spark, folder, "embeddings"), clusters=8, rounds=10)

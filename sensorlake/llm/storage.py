@@ -15,11 +15,14 @@ def stored(df: DataFrame) -> DataFrame:
 
     This computes an expensive step once and cuts its lineage; the files
     survive lost executors because they lie in the folder the session names
-    for checkpoints.
+    for checkpoints. They are deleted when the application ends.
     """
-    path = f"{workspace_dir(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    spark = df.sparkSession
+    path = f"{workspace_dir(spark)}/tables/{uuid.uuid4().hex}"
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(place)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def held_out(id_col: Column, folds: int, fold: int) -> Column:
