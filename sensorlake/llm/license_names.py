@@ -2,7 +2,7 @@
 
 Patterns match normalised text: lower-case words of letters and digits with one
 space between them, so "GPL-3.0-or-later" reads "gpl 3 0 or later". Each rule
-has a keyword that every match contains.
+has a keyword with which a word of every match begins.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-_CC = "(?:cc|creative commons)(?: attribution)?"
+_CC = "(?:creative commons )?cc"
 _LATER = "(?: 0)?(?: only| or later| or newer)?"
 
 # Label: keyword, and the ways in which people write the licence's name.
@@ -42,12 +42,14 @@ NAMES = {
     "apache-1.0": ("apache", "apache(?: software)?(?: license)?(?: version)? v?1 0"),
     "apache-1.1": ("apache", "apache(?: software)?(?: license)?(?: version)? v?1 1"),
     "apache-2": ("apache", "apache(?: software)?(?: license)?(?: version)? v?2(?: 0)?"),
-    "bsd-1-clause": ("bsd", "(?:bsd 1|1|one) clause(?: bsd)?"),
-    "bsd-2-clause": ("bsd", "(?:(?:2|two) clause bsd|bsd (?:2|two) clause|simplified bsd|freebsd)"),
+    "bsd-1-clause": ("bsd", "(?:(?:1|one) clause bsd|bsd (?:1|one) clause)"),
+    "bsd-2-clause": ("bsd", "(?:(?:2|two) clause bsd|bsd (?:2|two) clause|simplified bsd)"),
     "bsd-3-clause": ("bsd", "(?:(?:3|three) clause bsd|bsd (?:3|three) clause|new bsd|modified bsd|revised bsd)"),
     "bsd-4-clause": ("bsd", "(?:(?:4|four) clause bsd|bsd (?:4|four) clause|original bsd)"),
     "bsd": ("bsd", "bsd(?: style)?"),
-    "0bsd": ("bsd", "(?:0bsd|zero clause bsd|bsd zero clause)"),
+    "freebsd": ("freebsd", "freebsd"),
+    "0bsd": ("0bsd", "0bsd"),
+    "0bsd-long": ("bsd", "(?:(?:0|zero) clause bsd|bsd (?:0|zero) clause)"),
     "isc": ("isc", "isc"),
     "gpl-1": ("gpl", f"gpl(?: version)? v?1{_LATER}"),
     "gpl-2": ("gpl", f"gpl(?: version)? ?v?2{_LATER}"),
@@ -128,14 +130,14 @@ NAMES = {
     "openrail": ("openrail", "(?:creativeml |bigscience )?openrail(?: m)?"),
     "llama": ("llama", "llama(?: [234])?(?: [0-9])?(?: community)?"),
     "cc0-1": ("cc0", "cc0(?: v?1(?: 0)?)?(?: universal)?"),
-    "cc-by": ("by", f"{_CC} by(?: [1234] [05])?"),
-    "cc-by-sa": ("sa", f"{_CC} by sa(?: [1234] [05])?"),
-    "cc-by-nd": ("nd", f"{_CC} by nd(?: [1234] [05])?"),
-    "cc-by-nc": ("nc", f"{_CC} by nc(?: [1234] [05])?"),
-    "cc-by-nc-sa": ("nc sa", f"{_CC} by nc sa(?: [1234] [05])?"),
-    "cc-by-nc-nd": ("nc nd", f"{_CC} by nc nd(?: [1234] [05])?"),
-    "cc-by-sa-long": ("sharealike", "creative commons attribution share ?alike(?: [1234] [05])?"),
-    "cc-by-nc-long": ("noncommercial", "creative commons attribution non ?commercial(?: [1234] [05])?"),
+    "cc-by": ("cc by", f"{_CC} by(?: [1234] [05])?"),
+    "cc-by-sa": ("cc by sa", f"{_CC} by sa(?: [1234] [05])?"),
+    "cc-by-nd": ("cc by nd", f"{_CC} by nd(?: [1234] [05])?"),
+    "cc-by-nc": ("cc by nc", f"{_CC} by nc(?: [1234] [05])?"),
+    "cc-by-nc-sa": ("cc by nc sa", f"{_CC} by nc sa(?: [1234] [05])?"),
+    "cc-by-nc-nd": ("cc by nc nd", f"{_CC} by nc nd(?: [1234] [05])?"),
+    "cc-by-sa-long": ("creative commons attribution share", "creative commons attribution share ?alike(?: [1234] [05])?"),
+    "cc-by-nc-long": ("creative commons attribution non", "creative commons attribution non ?commercial(?: [1234] [05])?"),
     "cc-by-long": ("creative commons attribution", "creative commons attribution(?: [1234] [05])?"),
 }
 
@@ -180,7 +182,7 @@ PASSAGES = {
 
 # Ways to write a name in full that stand for a label above.
 SAME_LICENCE = {
-    "expat": "mit", "gpl-2-long": "gpl-2", "gpl-3-long": "gpl-3", "gpl-long": "gpl", "lgpl-long": "lgpl", "agpl-long": "agpl",
+    "expat": "mit", "freebsd": "bsd-2-clause", "0bsd-long": "0bsd", "gpl-2-long": "gpl-2", "gpl-3-long": "gpl-3", "gpl-long": "gpl", "lgpl-long": "lgpl", "agpl-long": "agpl",
     "cddl-long": "cddl-1", "eupl-long": "eupl", "ofl-long": "ofl-1.1", "cc-by-sa-long": "cc-by-sa",
     "cc-by-nc-long": "cc-by-nc", "cc-by-long": "cc-by",
 }

@@ -8,6 +8,7 @@ its rule has a higher priority, which leaves the most specific reading.
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,7 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Control characters separate words, so they can mark a match in normalised text.
 OPEN, CLOSE = "\x01", "\x02"
+RULE_TABLE = "array<struct<keyword:string,rules:array<struct<rule:int,label:string,below:int,base:boolean,pattern:string>>>>"
 DETECTION = "struct<start:int,back:int,below:int,rule:int,label:string,base:boolean>"
 
 
@@ -31,12 +33,12 @@ def _hints() -> list[str]:
 
 def _rule_table(rules: list[Rule]) -> Column:
     """Rules by keyword, as one constant array."""
-    groups: dict[str, list[Column]] = {}
+    groups: dict[str, list[dict]] = {}
     for i, rule in enumerate(rules):
-        groups.setdefault(rule.keyword, []).append(F.struct(
-            F.lit(i).alias("rule"), F.lit(rule.label).alias("label"), F.lit(-rule.priority).alias("below"),
-            F.lit(rule.base).alias("base"), F.lit(f"(?<= )(?:{rule.pattern})(?= )").alias("pattern")))
-    return F.array(*[F.struct(F.lit(k).alias("keyword"), F.array(*found).alias("rules")) for k, found in groups.items()])
+        groups.setdefault(f" {rule.keyword}", []).append({
+            "rule": i, "label": rule.label, "below": -rule.priority, "base": rule.base, "pattern": f"(?<= )(?:{rule.pattern})(?= )"})
+    table = json.dumps([{"keyword": keyword, "rules": found} for keyword, found in groups.items()])
+    return F.from_json(F.lit(table), RULE_TABLE)
 
 
 def _places(text: Column, rule: Column) -> Column:

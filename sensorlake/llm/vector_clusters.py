@@ -56,6 +56,23 @@ def _nearest(rows: DataFrame, old: np.ndarray, new: np.ndarray) -> DataFrame:
     return rows.mapInArrow(update, f"id {kind}, x array<int>, dots array<long>, cluster int, distance long")
 
 
+def _totals(rows: DataFrame, clusters: int, width: int) -> dict[int, list[int]]:
+    """Per cluster with vectors: their number, their summed distance and the sum of each component."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cluster, inverse = np.unique(batch["cluster"].to_numpy(), return_inverse=True)
+            member = (np.arange(len(cluster))[:, None] == inverse).astype(np.int64)
+            sums = np.column_stack([np.bincount(inverse), member @ batch["distance"].to_numpy(), member @ _matrix(batch["x"], width)])
+            starts = np.arange(0, sums.size + 1, width + 2, dtype=np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(cluster), pa.ListArray.from_arrays(starts, sums.ravel())], ["cluster", "sums"])
+
+    parts = rows.select("x", "cluster", "distance").mapInArrow(add, "cluster int, sums array<long>")
+    sums = parts.select("cluster", F.posexplode("sums")).groupBy("cluster", "pos").agg(F.sum("col").alias("sum"))
+    found = {(r["cluster"], r["pos"]): r["sum"] for r in sums.collect()}
+    return {k: [found[k, i] for i in range(width + 2)] for k in range(clusters) if (k, 0) in found}
+
+
 def cluster_vectors(vectors: DataFrame, clusters: int = 8, rounds: int = 10, width: int = 64, scale: int = 1024,
                     seed: int = 3, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``(id, cluster, distance, cluster_inertia, inertia, centroid_sha256)`` per usable vector.
@@ -86,15 +103,13 @@ def cluster_vectors(vectors: DataFrame, clusters: int = 8, rounds: int = 10, wid
         if not len(new) or (old == new).all() and totals:
             break  # no centroid moved, so nothing would change in later rounds either
         before, state = state, _nearest(state, old, new).persist()
-        sums = state.groupBy("cluster").agg(
-            F.count("*").alias("n"), F.sum("distance").alias("inertia"),
-            F.array(*[F.sum(F.col("x")[j]) for j in range(width)]).alias("sums")).collect()
+        sums = _totals(state, len(new), width)
         before.unpersist()
-        totals = {r["cluster"]: r["inertia"] for r in sums}
+        totals = {k: inertia for k, (_, inertia, *_) in sums.items()}
         if left:
             old, new = new, new.copy()
-            for r in sums:
-                new[r["cluster"]] = [total // r["n"] for total in r["sums"]]
+            for k, (n, _, *components) in sums.items():
+                new[k] = [total // n for total in components]
     digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in new.tolist()]
     about = [F.struct(F.lit(totals.get(k, 0)).cast("long").alias("inertia"), F.lit(d).alias("digest")) for k, d in enumerate(digests)]
     own = F.get(F.array(*about), F.col("cluster")) if about else F.struct(

@@ -26,7 +26,7 @@ def plain_scan(text):
     joined = f" {' '.join(words)} "
     found = []
     for i, rule in enumerate(all_rules()):
-        if rule.keyword in joined:
+        if f" {rule.keyword}" in joined:
             for m in re.finditer(f"(?<= )(?:{rule.pattern})(?= )", joined):
                 start = joined[:m.start()].count(" ") - 1
                 found.append((start, start + m.group().count(" ") + 1, rule.label, rule.priority, i, rule.base))
