@@ -9,6 +9,7 @@ from a hash table, and finished rows leave the matrix.
 from __future__ import annotations
 
 import base64
+import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,6 +28,7 @@ NO_MERGE = np.int32(2**31 - 1)
 BLOCK_CHARS = 1 << 19
 CACHED_PIECES = 100_000
 LONG_PIECE = 512
+ROUND_TRIP_ROWS = 1000
 
 
 class PairTable:
@@ -222,3 +224,25 @@ def decode(ids: Column, path: str) -> Column:
             yield pd.Series([None if r is None else load(path).decode(r) for r in rows], dtype=object)
 
     return texts(ids)
+
+
+def round_trip(text: Column, path: str) -> Column:
+    """``(n_tokens, ids_sha256, decoded_sha256)`` of a text column, to verify an encoding.
+
+    The ids are encoded as by :func:`encode` and decoded again; digests are
+    lower-case hex. Encoding and decoding share one Python step, so each worker
+    holds the vocabulary once and no ids leave it. Null texts count as empty
+    ones, and equal rows give equal results.
+    """
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            rows = []
+            for start in range(0, len(texts), ROUND_TRIP_ROWS):
+                for ids in load(path).encode_texts(texts.iloc[start:start + ROUND_TRIP_ROWS].tolist()):
+                    decoded = hashlib.sha256(load(path).decode(ids)).hexdigest()
+                    rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), decoded))
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return digests(text)

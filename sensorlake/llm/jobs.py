@@ -40,10 +40,8 @@ def rule_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of ids and decoded bytes, to verify an encoding run against its texts."""
-    docs = _table(spark, folder, "documents").select("doc_id", byte_bpe.encode(F.col("text"), rank_file()).alias("ids"))
-    docs = docs.withColumn("decoded", byte_bpe.decode(F.col("ids"), rank_file()))
-    return docs.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    docs = _table(spark, folder, "documents")
+    return docs.select("doc_id", byte_bpe.round_trip(F.col("text"), rank_file()).alias("found")).select("doc_id", "found.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

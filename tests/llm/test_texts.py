@@ -3,6 +3,7 @@
 import os
 import re
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -27,6 +28,10 @@ def test_encoding_equals_the_reference_encoder(docs, texts, ranks):
         text = texts[row["doc_id"]] or ""
         assert np.frombuffer(row["ids"], "<u4").tolist() == plain.encode_ordinary(text)
         assert bytes(row["back"]) == text.encode()
+    digests = docs.select("doc_id", byte_bpe.round_trip(F.col("text"), ranks).alias("found")).select("doc_id", "found.*").collect()
+    assert {tuple(r) for r in digests} == {
+        (r["doc_id"], len(r["ids"]) // 4, sha256(r["ids"]).hexdigest(), sha256(r["back"]).hexdigest()) for r in rows}
+    assert docs.limit(0).select(byte_bpe.round_trip(F.col("text"), ranks)).count() == 0
     long = ["ab" * 4000, "aaaa" * 900, "日本語の文" * 500]
     assert [np.frombuffer(i, "<u4").tolist() for i in own.encode_texts(long)] == [plain.encode_ordinary(t) for t in long]
 
