@@ -3,9 +3,10 @@
 All frames count rows, not time: "3h" means the three rows ending at the
 current one. A window partitioned only by the series key puts a whole series
 in one task, which does not survive a hot sensor holding a large share of the
-rows. :func:`series_window` therefore partitions by ``(series, time bucket)``
-and gives every bucket the ``lookback`` rows that precede it (its halo),
-found from a small per-bucket count table. The result is identical to the
+rows. Windows therefore run per ``(series, time bucket)``, and every bucket
+first receives the rows just before it, its halo. Halo rows are found in a
+narrow pass over the columns that features read, so the full rows are shuffled
+once and every feature is computed once per row. The result is identical to the
 plain per-series window, which stays available (``bucket=None``) as the
 reference behaviour and for tests.
 """
@@ -17,89 +18,83 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+BUCKET, HALO = "__bucket", "__halo"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        term = left[k].eqNullSafe(right[k])
-        cond = term if cond is None else cond & term
-    return cond
+def first_row(row: Column) -> Column:
+    """The smallest of the rows of one time, as an array."""
+    return F.array(F.min(row))
+
+
+def with_halo(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    bucket: Column,
+    lookback: int,
+    inputs: Sequence[str],
+    same_time: Callable[[Column], Column] = F.collect_list,
+) -> DataFrame:
+    """``rows`` dealt by ``(series, bucket)``, with the ``lookback`` last times before each bucket.
+
+    Added rows have ``__halo`` set and only the columns ``inputs``; the others
+    are NULL. ``same_time`` aggregates the rows of one time into an array; pass
+    :func:`first_row` where only the first of them counts, with the columns that
+    order them first in ``inputs``. Rows of a time never fall into two buckets.
+    """
+    rows = rows.withColumn(BUCKET, bucket)
+    latest = Window.partitionBy(*keys, BUCKET).orderBy(F.col(time).desc())
+    tails = rows.select(*keys, BUCKET, time, *inputs).withColumn("__back", F.dense_rank().over(latest))
+    times = tails.where(F.col("__back") <= lookback).groupBy(*keys, BUCKET, time).agg(
+        same_time(F.struct(*inputs)).alias("__rows"))
+    series = Window.partitionBy(*keys).orderBy(time)
+    ends = times.select(
+        *keys, BUCKET, F.lead(BUCKET).over(series).alias("__next"),
+        F.collect_list(F.struct(time, "__rows")).over(series.rowsBetween(1 - lookback, 0)).alias("__times"))
+    halo = (
+        ends.where(F.col("__next") != F.col(BUCKET))
+        .select(*keys, F.col("__next").alias(BUCKET), F.explode("__times").alias("__t"))
+        .select(*keys, BUCKET, F.col("__t")[time].alias(time), F.explode(F.col("__t")["__rows"]).alias("__r"))
+        .select(*keys, BUCKET, time, "__r.*", F.lit(True).alias(HALO))
+    )
+    every = rows.withColumn(HALO, F.lit(False)).unionByName(halo, allowMissingColumns=True)
+    return every.repartition(*keys, BUCKET)
+
+
+def over_buckets(rows: DataFrame, keys: Sequence[str], time: str, features: Callable[[WindowSpec], list[Column]]) -> DataFrame:
+    """Add window features to rows from :func:`with_halo` and drop the halo again."""
+    w = Window.partitionBy(*keys, BUCKET).orderBy(time)
+    return rows.select("*", *features(w)).where(~F.col(HALO)).drop(BUCKET, HALO)
 
 
 def series_window(
     df: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column | str],
+    order: Sequence[str],
     lookback: int,
     features: Callable[[WindowSpec], list[Column]],
     bucket: Column | None = None,
+    inputs: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Add window features computed per series in ``order``.
+    """Add window features computed per series in ``order``, a time that is unique within a series.
 
     ``features(w)`` receives a window spec (partitioned and ordered) and
     returns aliased columns; no feature may read more than ``lookback`` rows
-    before the current one. ``order`` must be unique within a series.
-
-    With ``bucket`` (a time bucket of the ordering time, e.g.
-    ``F.date_trunc("day", ts)``, non-decreasing in ``order``) the window runs
-    per ``(series, bucket)`` with a halo of preceding rows, so no task holds a
-    whole series. With ``bucket=None`` the plain per-series window is used.
-    NULL keys form their own series.
+    before the current one. With ``bucket`` (a time bucket of the ordering
+    time, e.g. ``F.date_trunc("day", ts)``) the window runs per ``(series,
+    bucket)``, so no task holds a whole series; ``inputs`` names the columns
+    that features read, all by default. With ``bucket=None`` the plain
+    per-series window is used. NULL keys form their own series.
     """
-    keys = list(keys)
-    order = [_col(o) for o in order]
+    keys, (time,) = list(keys), order
     if bucket is None:
-        w = Window.partitionBy(*keys).orderBy(*order)
-        return df.select("*", *features(w))
-
-    b, pfs, cnt, halo_flag = "__bucket", "__pos", "__bucket_rows", "__is_halo"
-    base = df.withColumn(b, bucket)
-    value_cols = [c for c in base.columns]
-    w = Window.partitionBy(*keys, b).orderBy(*order)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # One shuffle and one sort for all rows: position, bucket size and the features.
-    ranked = base.select(
-        "*",
-        F.row_number().over(w).alias(pfs),
-        F.count(F.lit(1)).over(whole).alias(cnt),
-        *features(w),
-    )
-    feature_cols = [c for c in ranked.columns if c not in value_cols and c not in (pfs, cnt)]
-    # Rows deeper than `lookback` into their bucket see only rows of the same bucket.
-    inner = ranked.filter(F.col(pfs) > lookback).select(*value_cols, *feature_cols)
-
-    # The last `lookback` rows of every bucket (tails) hold every halo row:
-    # a row among the `lookback` rows before a bucket is followed by fewer
-    # than `lookback` rows of its own bucket.
-    tails = ranked.filter(F.col(cnt) - F.col(pfs) < lookback).select(*value_cols, pfs, cnt)
-    by_series = Window.partitionBy(*keys).orderBy(*order)
-    row = F.struct(*[F.col(c) for c in value_cols])
-    last_rows = tails.select(
-        *keys, b, pfs, cnt,
-        F.collect_list(row).over(by_series.rowsBetween(1 - lookback, 0)).alias("__halo_rows"),
-    ).filter(F.col(pfs) == F.col(cnt))
-    next_bucket = F.lead(b).over(Window.partitionBy(*keys).orderBy(b))
-    halo = (
-        last_rows.select(next_bucket.alias("__dst"), "__halo_rows")
-        .filter(F.col("__dst").isNotNull())
-        .select("__dst", F.explode("__halo_rows").alias("__r"))
-        .select(*[F.col(f"__r.{c}").alias(c) for c in value_cols if c != b], F.col("__dst").alias(b))
-        .withColumn(halo_flag, F.lit(True))
-    )
-    heads = ranked.filter(F.col(pfs) <= lookback).select(*value_cols).withColumn(
-        halo_flag, F.lit(False)
-    )
-    head_rows = (
-        heads.unionByName(halo)
-        .select("*", *features(w))
-        .filter(~F.col(halo_flag))
-        .select(*value_cols, *feature_cols)
-    )
-    return inner.unionByName(head_rows).drop(b)
+        return df.select("*", *features(Window.partitionBy(*keys).orderBy(time)))
+    read = [c for c in df.columns if c not in (*keys, time)] if inputs is None else list(inputs)
+    return over_buckets(with_halo(df, keys, time, bucket, lookback, read), keys, time, features)
 
 
 def rolling_mean(c: Column | str, n: int, w: WindowSpec) -> Column:

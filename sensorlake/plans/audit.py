@@ -149,34 +149,20 @@ def iqair_cleaning_audit(spark: SparkSession, raw: DataFrame, cleaned: DataFrame
 # ------------------------------------------------------- station audit
 
 
-def frozen_station_rows(sheet: DataFrame) -> DataFrame:
-    """Two-station rows before de-duplication with ``frozen``: six equal PM2.5 values in time order."""
-    rows = silver.two_station_rows(sheet)
-    return series_window(
-        rows, ["station"], ["datetime", "file_name", "row_no"], 5,
-        lambda w: [frozen_flag("pm25", 6, w).alias("frozen")], bucket=F.date_trunc("month", F.col("datetime")))
-
-
-def inmet_cleaning_audit(spark: SparkSession, sheet: DataFrame, cleaned: DataFrame | None = None) -> DataFrame:
-    """Step audit of the two-station cleaning, with one clip row per station and measure."""
-    parsed_flag = silver.station_time(sheet).isNotNull()
-    base = sheet.agg(
-        F.count(F.lit(1)).alias("n_sheet"),
-        F.count_if(parsed_flag).alias("n_parsed"),
-        F.count_if(parsed_flag & (F.col("s1_pm25_status") == F.lit("Ok"))).alias("n_block1"),
-    ).collect()[0]
-    parsed = sheet.filter(parsed_flag)
-    s1 = silver.station_block(parsed, "s1", mask_invalid=True).filter(F.col("pm25_status") == F.lit("Ok"))
-    s2 = silver.station_block(parsed, "s2", mask_invalid=True)
-    rows_ = s1.unionByName(s2)
-    clip_aggs = [F.count(F.lit(1)).alias("__rows")]
-    for m, (lo, hi) in TWO_STATION_CLAMPS.items():
-        c = F.col(m)
-        clip_aggs.append(F.count_if(c.isNotNull() & ((c < lo) | (c > hi))).alias(m))
-    per_station = rows_.groupBy("station").agg(*clip_aggs).collect()
-    cleaned = cleaned if cleaned is not None else silver.inmet_two_station_clean(sheet)
-    n_clean = cleaned.count()
-    n_frozen = frozen_station_rows(sheet).agg(F.sum("frozen")).first()[0]
+def inmet_cleaning_audit(spark: SparkSession, n_sheet: int, cleaned: DataFrame) -> DataFrame:
+    """Step audit of the two-station cleaning, with one clip row per station and measure.
+
+    ``cleaned`` is the table of :func:`silver.two_station_with_groups`, whose
+    rows say what the cleaning did to their group, so the ``n_sheet`` sheet rows
+    are not read again. Block 2 keeps every row with a time.
+    """
+    counts = cleaned.groupBy("station").agg(
+        F.count("*").alias("kept"), F.sum("group_rows").alias("rows"), F.sum("group_block1").alias("block1"),
+        F.sum("group_stuck").alias("stuck")).collect()
+    clipped = cleaned.select("station", F.explode("group_clipped").alias("measure")).groupBy("station", "measure").count().collect()
+    clips = {(r["station"], r["measure"]): r["count"] for r in clipped}
+    n_union, n_block1, n_frozen, n_clean = (sum(r[c] for r in counts) for c in ("rows", "block1", "stuck", "kept"))
+    n_parsed = n_union - n_block1
 
     rows = []
 
@@ -185,17 +171,14 @@ def inmet_cleaning_audit(spark: SparkSession, sheet: DataFrame, cleaned: DataFra
         rows.append((len(rows) + 1, name, station, measure, before, after_, removed,
                      _pct(removed, before), removed if affected is None else affected, detail))
 
-    step("drop_invalid_datetime", base["n_sheet"], base["n_parsed"], detail="data_hora not a reading time")
-    step("status_pm25_ok", base["n_parsed"], base["n_block1"], detail="block 1 kept when PM2.5 status is 'Ok'")
-    for r in sorted(per_station, key=lambda r: (r["station"] is None, r["station"] or "")):
-        for m in sorted(TWO_STATION_CLAMPS):
-            if r[m] > 0:
-                lo, hi = TWO_STATION_CLAMPS[m]
-                step("clip", r["__rows"], r["__rows"], r["station"], m, r[m],
-                     detail=f"{m} clamped to [{lo}, {hi}]")
-    n_union = sum(r["__rows"] for r in per_station)
+    step("drop_invalid_datetime", n_sheet, n_parsed, detail="data_hora not a reading time")
+    step("status_pm25_ok", n_parsed, n_block1, detail="block 1 kept when PM2.5 status is 'Ok'")
+    for r in sorted(counts, key=lambda r: (r["station"] is None, r["station"] or "")):
+        for m, (lo, hi) in sorted(TWO_STATION_CLAMPS.items()):
+            if (r["station"], m) in clips:
+                step("clip", r["rows"], r["rows"], r["station"], m, clips[r["station"], m], detail=f"{m} clamped to [{lo}, {hi}]")
     step("union_stations", n_union, n_union, detail="block 1 and block 2 rows")
-    step("flag_frozen", n_union, n_union, affected=int(n_frozen or 0), detail="six equal non-NULL pm25 values")
+    step("flag_frozen", n_union, n_union, affected=n_frozen, detail="six equal non-NULL pm25 values")
     step("drop_duplicates", n_union, n_clean, detail="first row per (station, datetime)")
     return spark.createDataFrame(rows, STATION_AUDIT_SCHEMA)
 
@@ -214,17 +197,6 @@ def null_profile(two_station: DataFrame, measures=("pm25", "temp", "rh", "rain",
     )
 
 
-def silver_retention(spark: SparkSession, raw: DataFrame, sheet: DataFrame,
-                     iq: DataFrame, st: DataFrame, two: DataFrame) -> DataFrame:
-    """Raw rows in, cleaned rows out and percent kept, per cleaned table."""
-    n_raw = raw.count()
-    n_sheet = sheet.count()
-    return retention(spark, [
-        ("iqair_silver", n_raw, iq.count()), ("inmet_silver", n_sheet, st.count()),
-        ("inmet_two_station_clean", 2 * n_sheet, two.count()),
-    ])
-
-
 def retention(spark: SparkSession, tables: list[tuple[str, int, int]]) -> DataFrame:
     """Percent of rows kept for each ``(table, rows in, rows out)``."""
     out = []

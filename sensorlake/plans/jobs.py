@@ -37,10 +37,10 @@ def _st(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _two(spark: SparkSession, folder: str) -> DataFrame:
-    """The two-station table with its block column, from the stored layer."""
+    """The two-station table with its group columns, from the stored layer."""
     return layers.silver_layer(
         spark, folder, "two_station", [tables.STATION_SHEET],
-        lambda: silver.two_station_with_block(tables.station_sheet(spark, folder)),
+        lambda: silver.two_station_with_groups(tables.station_sheet(spark, folder)),
     )
 
 
@@ -66,7 +66,7 @@ def iqair_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Sensor silver table: typed, filtered, de-duplicated in file order, stuck flag, calendar and rolling AQI."""
     table = _iq(spark, folder)
     _report(spark, folder, "iqair_silver", audit.retention(
-        spark, [("iqair_silver", tables.readings(spark, folder).count(), table.count())]))
+        spark, [("iqair_silver", tables.count_rows(spark, folder, tables.READINGS), table.count())]))
     return table
 
 
@@ -74,7 +74,7 @@ def inmet_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Station silver table: first station of each workbook, typed, clamped, de-duplicated, with features."""
     table = _st(spark, folder)
     _report(spark, folder, "inmet_silver", audit.retention(
-        spark, [("inmet_silver", tables.station_sheet(spark, folder).count(), table.count())]))
+        spark, [("inmet_silver", tables.count_rows(spark, folder, tables.STATION_SHEET), table.count())]))
     return table
 
 
@@ -82,9 +82,9 @@ def inmet_two_station_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Both stations of every workbook as one long table, with status masks, clamps and features."""
     table = _two(spark, folder)
     _report(spark, folder, "inmet_two_station_steps",
-            audit.inmet_cleaning_audit(spark, tables.station_sheet(spark, folder), table))
+            audit.inmet_cleaning_audit(spark, tables.count_rows(spark, folder, tables.STATION_SHEET), table))
     _report(spark, folder, "inmet_two_station_nulls", audit.null_profile(table))
-    return table.drop("block")
+    return table.drop(*silver.GROUP_COLUMNS)
 
 
 def light_load_iqair(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,7 +268,7 @@ def ride_outlook_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 def weather_gear_by_reading(spark: SparkSession, folder: str) -> DataFrame:
     """The nine weather-and-air gear rules on every cleaned station hour."""
-    return advice.weather_gear_by_reading(_two(spark, folder).drop("block"))
+    return advice.weather_gear_by_reading(_two(spark, folder))
 
 
 def season_advice(spark: SparkSession, folder: str) -> DataFrame:
@@ -408,21 +408,22 @@ def iqair_cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def inmet_cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Step audit of the two-station cleaning with clamped values per station and measure."""
-    steps = audit.inmet_cleaning_audit(spark, tables.station_sheet(spark, folder), _two(spark, folder))
+    steps = audit.inmet_cleaning_audit(spark, tables.count_rows(spark, folder, tables.STATION_SHEET), _two(spark, folder))
     return _report(spark, folder, "inmet_cleaning", steps)
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Percent of missing values per measure in the two-station table."""
-    return audit.null_profile(_two(spark, folder).drop("block"))
+    return audit.null_profile(_two(spark, folder))
 
 
 def silver_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows in, cleaned rows out and percent kept per cleaned table."""
-    raw, sheet = tables.readings(spark, folder), tables.station_sheet(spark, folder)
-    return _report(spark, folder, "silver_retention", audit.silver_retention(
-        spark, raw, sheet, _iq(spark, folder), _st(spark, folder), _two(spark, folder),
-    ))
+    n_raw, n_sheet = (tables.count_rows(spark, folder, n) for n in (tables.READINGS, tables.STATION_SHEET))
+    return _report(spark, folder, "silver_retention", audit.retention(spark, [
+        ("iqair_silver", n_raw, _iq(spark, folder).count()), ("inmet_silver", n_sheet, _st(spark, folder).count()),
+        ("inmet_two_station_clean", 2 * n_sheet, _two(spark, folder).count()),
+    ]))
 
 
 def sensor_gap_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -556,8 +557,8 @@ def layer_run_report(spark: SparkSession, folder: str) -> DataFrame:
     sources = tables.landings(spark, folder).select("source").distinct().join(per_source, "source", "left")
     n_iq, n_st = iq.count(), st.count()
     kept = audit.retention(spark, [
-        ("iqair_silver", tables.readings(spark, folder).count(), n_iq),
-        ("inmet_silver", tables.station_sheet(spark, folder).count(), n_st)])
+        ("iqair_silver", tables.count_rows(spark, folder, tables.READINGS), n_iq),
+        ("inmet_silver", tables.count_rows(spark, folder, tables.STATION_SHEET), n_st)])
     rows = spark.createDataFrame([("iqair", n_iq), ("inmet", n_st)], "feed string, n_rows long")
     figures = reports.layer_figures("bronze", sources.select("source", F.coalesce("n", F.lit(0)).alias("n_files")), "source", ["n_files"])
     for layer, table, item, metrics in (

@@ -240,9 +240,9 @@ def standalone_clean_run(spark: SparkSession, folder: str, out: str) -> DataFram
     """Clean both feeds with audits, cross-check them and write one run report."""
     raw, sheet = tables.readings(spark, folder), tables.station_sheet(spark, folder)
     iq_clean = write_table(audit.iqair_clean_for_audit(raw), f"{out}/clean/iqair")
-    two = write_table(silver.two_station_with_block(sheet), f"{out}/clean/inmet")
+    two = write_table(silver.two_station_with_groups(sheet), f"{out}/clean/inmet")
     iq_audit = audit.iqair_cleaning_audit(spark, raw, iq_clean)
-    st_audit = audit.inmet_cleaning_audit(spark, sheet, two)
+    st_audit = audit.inmet_cleaning_audit(spark, sheet.count(), two)
     nulls = audit.null_profile(two)
     check = gold.cross_validate_feeds(two.filter(F.col("block") == 1), iq_clean.filter(
         F.col("sensor_location").isNotNull()).withColumn("hour", F.hour("created_at")))

@@ -25,12 +25,16 @@ from sensorlake.operators.clean import (
     require_columns,
 )
 from sensorlake.operators.series import (
+    BUCKET,
+    first_row,
     frozen_flag,
     keep_first,
     lag,
+    over_buckets,
     rolling_mean_half_even,
     rolling_sum,
     series_window,
+    with_halo,
 )
 from sensorlake.presets import (
     BLOCK_MEASURES,
@@ -147,21 +151,17 @@ def dedupe_and_features(clean: DataFrame, bucketed: bool = True, extra=None, loo
     de-duplication key ``(sensor, time)`` falls inside a day, and the series
     window gets the preceding rows of each day as its halo.
     """
-    day = F.date_trunc(SENSOR_BUCKET, F.col(SENSOR_TIME))
-
     def features(w):
         return sensor_features(w) + (extra(w) if extra is not None else [])
 
+    order = ["file_name", "line_no"]
     if bucketed:
-        df = clean.withColumn("__day", day).repartition(SENSOR_KEY, "__day")
-        first = keep_first(df, [SENSOR_KEY, "__day", SENSOR_TIME], ["file_name", "line_no"])
-        out = series_window(
-            first, [SENSOR_KEY], [SENSOR_TIME], lookback, features, bucket=F.col("__day"),
-        ).drop("__day")
-    else:
-        first = keep_first(clean, [SENSOR_KEY, SENSOR_TIME], ["file_name", "line_no"])
-        out = series_window(first, [SENSOR_KEY], [SENSOR_TIME], lookback, features)
-    return out
+        day = F.date_trunc(SENSOR_BUCKET, F.col(SENSOR_TIME))
+        rows = with_halo(clean, [SENSOR_KEY], SENSOR_TIME, day, lookback, [*order, "aqi"], first_row)
+        first = keep_first(rows, [SENSOR_KEY, BUCKET, SENSOR_TIME], order)
+        return over_buckets(first, [SENSOR_KEY], SENSOR_TIME, features)
+    first = keep_first(clean, [SENSOR_KEY, SENSOR_TIME], order)
+    return series_window(first, [SENSOR_KEY], [SENSOR_TIME], lookback, features)
 
 
 def iqair_silver(raw: DataFrame, bucketed: bool = True, extra=None, lookback: int = SENSOR_LOOKBACK) -> DataFrame:
@@ -248,15 +248,12 @@ def inmet_silver(sheet: DataFrame, bucketed: bool = True) -> DataFrame:
     s1 = station_block(sheet, "s1", mask_invalid=False)
     s1 = s1.filter(F.col("datetime").isNotNull() & (F.col("pm25_status") == F.lit(STATUS_OK)))
     s1 = clamp_columns(s1, STATION_CLAMPS)
+    order = ["file_name", "row_no"]
     if bucketed:
-        s1 = s1.withColumn("__month", _month("datetime")).repartition("station", "__month")
-        first = keep_first(s1, ["station", "__month", "datetime"], ["file_name", "row_no"])
-        out = series_window(
-            first, ["station"], ["datetime"], STATION_LOOKBACK, station_features,
-            bucket=F.col("__month"),
-        ).drop("__month")
+        rows = with_halo(s1, ["station"], "datetime", _month("datetime"), STATION_LOOKBACK, [*order, "pm25", "rain"], first_row)
+        out = over_buckets(keep_first(rows, ["station", BUCKET, "datetime"], order), ["station"], "datetime", station_features)
     else:
-        first = keep_first(s1, ["station", "datetime"], ["file_name", "row_no"])
+        first = keep_first(s1, ["station", "datetime"], order)
         out = series_window(first, ["station"], ["datetime"], STATION_LOOKBACK, station_features)
     return out.select(
         "datetime", "station", "pm25", "pm10", "temp", "rh", "rain", "no2", "co", "o3",
@@ -270,79 +267,92 @@ def two_station_rows(sheet: DataFrame) -> DataFrame:
     """Both blocks as long rows with status masks and clamps, before de-duplication.
 
     Block 1 keeps rows whose PM2.5 status is exactly 'Ok'; block 2 keeps all.
-    A ``block`` column tells which block a row came from.
+    A ``block`` column tells which block a row came from, and ``clipped`` names
+    the measures that were clamped.
     """
     parsed = sheet.filter(station_time(sheet).isNotNull())
     s1 = station_block(parsed, "s1", mask_invalid=True)
     s1 = s1.filter(F.col("pm25_status") == F.lit(STATUS_OK)).withColumn("block", F.lit(1))
     s2 = station_block(parsed, "s2", mask_invalid=True).withColumn("block", F.lit(2))
-    return clamp_columns(s1.unionByName(s2), TWO_STATION_CLAMPS)
+    outside = [F.when((F.col(m) < lo) | (F.col(m) > hi), F.lit(m)) for m, (lo, hi) in sorted(TWO_STATION_CLAMPS.items())]
+    rows = s1.unionByName(s2).withColumn("clipped", F.array_compact(F.array(*outside)))
+    return clamp_columns(rows, TWO_STATION_CLAMPS)
 
 
 def two_station_features(w) -> list[Column]:
-    """Features of the kept rows, plus the stuck flag of the rows before de-duplication.
-
-    Each kept row carries ``__vals``, the PM2.5 values of every row of its
-    (station, time) group in file order. The six rows ending at a kept row
-    in the undeduplicated order are the last five values of the previous
-    groups plus its own first value; five previous groups always suffice,
-    since each holds at least one row.
-    """
-    prior = F.flatten(F.collect_list("__vals").over(w.rowsBetween(-5, -1)))
-    last5 = F.slice(prior, F.greatest(F.size(prior) - 4, F.lit(1)), 5)
-    frame = F.concat(last5, F.slice(F.col("__vals"), 1, 1))
-    values = F.transform(frame, lambda x: x["v"])
-    stuck = (
-        (F.size(frame) == 6)
-        & F.forall(values, lambda x: x.isNotNull())
-        & (F.size(F.array_distinct(values)) == 1)
-    )
+    """Rolling features of the kept rows, and the PM2.5 values of the five groups before each."""
     return [
-        F.when(stuck, F.lit(1)).otherwise(F.lit(0)).alias("sensor_frozen_pm25"),
+        F.flatten(F.collect_list("group_values").over(w.rowsBetween(-5, -1))).alias("__prior"),
         *station_features(w)[1:],
         (F.col("temp") - lag("temp", 1, w)).alias("temp_delta1h"),
     ]
 
 
+def _stuck_rows(prior: Column, values: Column) -> Column:
+    """For each of a group's rows, whether six present and equal values end there.
+
+    Rows are taken in time and file order before de-duplication. Five earlier
+    groups always suffice, since each holds at least one row.
+    """
+    before = F.least(F.size(prior), F.lit(5))
+    frame = F.concat(F.slice(prior, F.size(prior) - before + 1, before), values)
+
+    def stuck(i: Column) -> Column:
+        last = F.transform(F.slice(frame, before + i - 5, F.lit(6)), lambda x: x["v"])
+        return F.forall(last, lambda v: v.isNotNull()) & (F.size(F.array_distinct(last)) == 1)
+
+    return F.transform(F.sequence(F.lit(1), F.size(values)), lambda i: F.when(before + i >= 6, stuck(i)).otherwise(F.lit(False)))
+
+
 def _with_group_values(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """First row per (station, time) in file order, carrying all the group's PM2.5 values."""
+    """First row per (station, time) in file order, carrying what its whole group held."""
     from pyspark.sql import Window
 
     w = Window.partitionBy(*keys).orderBy("file_name", "row_no")
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        rows.withColumn("__rn", F.row_number().over(w))
-        .withColumn("__vals", F.collect_list(F.struct(F.col("pm25").alias("v"))).over(whole))
+        rows.withColumns({
+            "__rn": F.row_number().over(w),
+            "group_values": F.collect_list(F.struct(F.col("pm25").alias("v"))).over(whole),
+            "group_clipped": F.flatten(F.collect_list("clipped").over(whole)),
+            "group_block1": F.count_if(F.col("block") == 1).over(whole),
+        })
         .filter(F.col("__rn") == 1)
         .drop("__rn")
     )
 
 
-def two_station_with_block(sheet: DataFrame, bucketed: bool = True) -> DataFrame:
-    """:func:`inmet_two_station_clean` plus the ``block`` (1 or 2) each row came from.
+GROUP_COLUMNS = ("block", "group_rows", "group_block1", "group_stuck", "group_clipped")
+
 
-    One series pass: the stuck flag over all rows (before de-duplication)
-    and the rolling features over the kept rows come from the same window.
+def two_station_with_groups(sheet: DataFrame, bucketed: bool = True) -> DataFrame:
+    """:func:`inmet_two_station_clean` plus :data:`GROUP_COLUMNS`, from which the cleaning is audited.
+
+    ``block`` (1 or 2) is where the kept row came from. The others describe all
+    rows of its (station, time): their number, how many are from block 1, how
+    many are stuck and which measures were clamped. One series pass gives the
+    stuck flags over all rows and the rolling features over the kept ones.
     """
     rows = two_station_rows(sheet)
     if bucketed:
-        rows = rows.withColumn("__month", _month("datetime")).repartition("station", "__month")
-        first = _with_group_values(rows, ["station", "__month", "datetime"])
-        out = series_window(
-            first, ["station"], ["datetime"], STATION_LOOKBACK, two_station_features,
-            bucket=F.col("__month"),
-        ).drop("__month")
+        inputs = ["file_name", "row_no", "pm25", "rain", "temp"]
+        rows = with_halo(rows, ["station"], "datetime", _month("datetime"), STATION_LOOKBACK, inputs)
+        first = _with_group_values(rows, ["station", BUCKET, "datetime"])
+        out = over_buckets(first, ["station"], "datetime", two_station_features)
     else:
         first = _with_group_values(rows, ["station", "datetime"])
         out = series_window(
             first, ["station"], ["datetime"], STATION_LOOKBACK, two_station_features
         )
+    out = out.withColumn("__stuck", _stuck_rows(F.col("__prior"), F.col("group_values")))
     return out.select(
         "station", "datetime", "pm25", "pm10", "pts", "wind_dir", "wind_speed", "temp", "rh",
-        "press", "rad", "rain", "so2", "no", "no2", "nox", "o3", "co", "sensor_frozen_pm25",
-        *calendar_columns("datetime"),
+        "press", "rad", "rain", "so2", "no", "no2", "nox", "o3", "co",
+        F.col("__stuck")[0].cast("int").alias("sensor_frozen_pm25"), *calendar_columns("datetime"),
         "pm25_roll3h", "pm25_roll6h", "pm25_roll24h", "pm25_lag1h", "pm25_lag3h",
-        "pm25_delta1h", "rain_acc6h", "temp_delta1h", "block",
+        "pm25_delta1h", "rain_acc6h", "temp_delta1h",
+        "block", F.size("group_values").alias("group_rows"), "group_block1",
+        F.size(F.filter("__stuck", lambda s: s)).alias("group_stuck"), "group_clipped",
     )
 
 
@@ -352,7 +362,7 @@ def inmet_two_station_clean(sheet: DataFrame, bucketed: bool = True) -> DataFram
     The stuck flag is computed on all rows of a station in (time, file order)
     before de-duplication; rolling features after it.
     """
-    return two_station_with_block(sheet, bucketed).drop("block")
+    return two_station_with_groups(sheet, bucketed).drop(*GROUP_COLUMNS)
 
 
 def light_load_inmet(sheet: DataFrame) -> DataFrame:

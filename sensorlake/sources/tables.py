@@ -24,13 +24,14 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread an under-partitioned input over the cluster's cores.
 
     A table stored as a few large row groups scans in a few tasks, which
-    would serialise all row-wise parsing. Only then is it redistributed
-    round-robin; a wide input (many files or row groups) is left as it is,
-    so at scale this adds no shuffle.
+    would serialise all row-wise parsing. Only then is it redistributed, by
+    the hash of its first two columns, which name a row in every input table:
+    dealing rows in turn would sort them first, to be repeatable. A wide input (many files or row groups) is left as it is, so at
+    scale this adds no shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *df.columns[:2])
     return df
 
 
@@ -39,6 +40,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(spark.read.parquet(table_path(folder, name)))
 
 
+def count_rows(spark: SparkSession, folder: str, name: str) -> int:
+    """Rows of an input table; only file footers are read."""
+    return spark.read.parquet(table_path(folder, name)).count()
+
+
 def readings(spark: SparkSession, folder: str) -> DataFrame:
     """Landed sensor CSV lines: one row per line, values as text."""
     return read_table(spark, folder, READINGS)

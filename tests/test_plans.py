@@ -19,8 +19,12 @@ def test_silver_plans_push_filters_and_stay_in_the_jvm(spark, data_dir, capsys):
     plan = _plan(silver.iqair_silver(tables.readings(spark, folder)), capsys)
     assert "PushedFilters: [IsNotNull(sensor_location)" in plan
     assert not any(node in plan for node in PYTHON_NODES)
-    # one hash exchange of the full data by (sensor, day) feeds de-duplication and features
-    assert len(re.findall(r"hashpartitioning\(sensor_location#\d+, __day#\d+", plan)) >= 1
+    # the full rows are shuffled once, by (sensor, day), and pass one window for the first line and one for
+    # all features; the other exchanges and windows carry the few columns of the halo
+    nodes = re.findall(r"^\(\d+\) (\w+)", plan, re.M)
+    assert (nodes.count("Window"), nodes.count("Exchange")) == (4, 5), nodes
+    full = [out for out in re.findall(r"\) Window\nInput \[\d+\]: \[([^\]]*)", plan) if "humidity" in out]
+    assert len(full) == 2 and plan.count("REPARTITION_BY_COL") == 1
     station = _plan(silver.inmet_silver(tables.station_sheet(spark, folder)), capsys)
     assert not any(node in station for node in PYTHON_NODES)
 
