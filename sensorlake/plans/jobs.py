@@ -8,13 +8,15 @@ session's workspace (:mod:`sensorlake.sources.workspace`).
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators.clock import rolling_hours
-from sensorlake.plans import advice, audit, forecast, gold, model, quality, reports, runs, silver
+from sensorlake.plans import advice, audit, delivered, forecast, gold, model, quality, reports, runs, silver
 from sensorlake.sources import deliveries, landing, layers, tables, workbooks
-from sensorlake.sources.files import write_report
+from sensorlake.sources.files import load_table, save_table, write_report
 from sensorlake.sources.workspace import output_path
 
 # ------------------------------------------------------------------ inputs
@@ -523,6 +525,38 @@ def extract_workbook_rows(spark: SparkSession, folder: str) -> DataFrame:
     return workbooks.to_station_sheet(workbooks.workbook_rows(files))
 
 
+def _delivered_silver(spark: SparkSession, folder: str, source: str, name: str, extract: Callable[[DataFrame], DataFrame],
+                      clean: Callable[[DataFrame], DataFrame], choice: Collection[str] | str | None, fmt: str) -> DataFrame:
+    """Clean the chosen deliveries of ``source``, store the table as ``fmt`` and report files and rows."""
+    files = tables.raw_files(spark, folder, source)
+    chosen = delivered.chosen_deliveries(files, choice)
+    place = output_path(spark, folder, name)
+    save_table(extract(chosen), f"{place}/text")  # the files are parsed once, for cleaning and report
+    text = spark.read.parquet(f"{place}/text")
+    table = clean(text)
+    save_table(table, f"{place}/{fmt}", fmt)
+    table = load_table(spark, f"{place}/{fmt}", fmt, table.schema)
+    _report(spark, folder, f"{name}_files", delivered.file_outcomes(files, chosen, text).where("status in ('missing', 'refused')"))
+    _report(spark, folder, name, audit.retention(spark, [(name, text.count(), table.count())]))
+    return table
+
+
+def sensor_files_to_silver(spark: SparkSession, folder: str, choice: Collection[str] | str | None = None,
+                           fmt: str = "parquet") -> DataFrame:
+    """The sensor silver table straight from the delivered CSV files: all, some by name, or the latest."""
+    return _delivered_silver(spark, folder, "iqair", "sensor_files_to_silver", deliveries.reading_lines, silver.iqair_silver, choice, fmt)
+
+
+def workbooks_to_silver(spark: SparkSession, folder: str, choice: Collection[str] | str | None = None,
+                        fmt: str = "parquet") -> DataFrame:
+    """The station silver table straight from the delivered workbooks: all, some by name, or the latest."""
+
+    def sheet(files: DataFrame) -> DataFrame:
+        return workbooks.to_station_sheet(workbooks.workbook_rows(files.select("file_id", "file_name", "content")))
+
+    return _delivered_silver(spark, folder, "inmet", "workbooks_to_silver", sheet, silver.inmet_silver, choice, fmt)
+
+
 # ----------------------------------------------------------------- reports
 
 DRY_MONTHS = (7, 8, 9, 10)

@@ -144,12 +144,14 @@ def sensor_features(w) -> list[Column]:
 SENSOR_LOOKBACK = 5
 
 
-def dedupe_and_features(clean: DataFrame, bucketed: bool = True, extra=None, lookback: int = SENSOR_LOOKBACK) -> DataFrame:
+def dedupe_and_features(clean: DataFrame, bucketed: bool = True, extra=None, lookback: int = SENSOR_LOOKBACK,
+                        extra_inputs: tuple[str, ...] = ()) -> DataFrame:
     """Keep the first line per (sensor, time) in file order, then add series features.
 
     Both steps run on one hash partitioning by ``(sensor, day)``: the
     de-duplication key ``(sensor, time)`` falls inside a day, and the series
-    window gets the preceding rows of each day as its halo.
+    window gets the preceding rows of each day as its halo. ``extra(w)`` may
+    add window columns that read ``extra_inputs``.
     """
     def features(w):
         return sensor_features(w) + (extra(w) if extra is not None else [])
@@ -157,26 +159,24 @@ def dedupe_and_features(clean: DataFrame, bucketed: bool = True, extra=None, loo
     order = ["file_name", "line_no"]
     if bucketed:
         day = F.date_trunc(SENSOR_BUCKET, F.col(SENSOR_TIME))
-        rows = with_halo(clean, [SENSOR_KEY], SENSOR_TIME, day, lookback, [*order, "aqi"], first_row)
+        rows = with_halo(clean, [SENSOR_KEY], SENSOR_TIME, day, lookback, [*order, "aqi", *extra_inputs], first_row)
         first = keep_first(rows, [SENSOR_KEY, BUCKET, SENSOR_TIME], order)
         return over_buckets(first, [SENSOR_KEY], SENSOR_TIME, features)
     first = keep_first(clean, [SENSOR_KEY, SENSOR_TIME], order)
     return series_window(first, [SENSOR_KEY], [SENSOR_TIME], lookback, features)
 
 
-def iqair_silver(raw: DataFrame, bucketed: bool = True, extra=None, lookback: int = SENSOR_LOOKBACK) -> DataFrame:
-    """Sensor silver table: typed, filtered, de-duplicated, stuck flag, calendar, rolling AQI.
+def iqair_silver(raw: DataFrame, bucketed: bool = True) -> DataFrame:
+    """Sensor silver table: typed, filtered, de-duplicated, stuck flag, calendar, rolling AQI."""
+    return silver_columns(dedupe_and_features(clean_readings(raw), bucketed))
 
-    ``extra(w)`` may add more window columns computed in the same series
-    pass (reading at most ``lookback`` rows back); they follow the table's
-    columns.
-    """
-    out = dedupe_and_features(clean_readings(raw), bucketed, extra, lookback)
-    extras = [c for c in out.columns if c.startswith("__")]
-    return out.select(
+
+def silver_columns(rows: DataFrame) -> DataFrame:
+    """The sensor silver table's columns from rows with series features."""
+    return rows.select(
         "sensor_location", "created_at", "aqi", "pm25", "aqi_category", "temperature",
         "humidity", "wind_speed", "sensor_frozen", *calendar_columns("created_at"),
-        "aqi_roll3h", "aqi_roll6h", "aqi_lag1h", "aqi_lag3h", "aqi_delta1h", *extras,
+        "aqi_roll3h", "aqi_roll6h", "aqi_lag1h", "aqi_lag3h", "aqi_delta1h",
     )
 
 

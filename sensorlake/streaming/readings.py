@@ -12,17 +12,18 @@ runs with ``availableNow`` so one call processes everything that has landed
   latest row per key.
 * :func:`hourly_means_stream` - hourly windows per sensor over the
   de-duplicated stream; each batch recomputes only the windows it touched.
-* :func:`silver_upsert_stream` - the silver table, rebuilt from each change on.
+* :func:`silver_upsert_stream` - the silver table, rebuilt where a batch changes it.
 * :func:`frozen_alerts_stream` - an alert on every stuck reading of that table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from sensorlake.functions.calendar import calendar_columns
 from sensorlake.plans import silver
 
 READINGS_SCHEMA = StructType(
@@ -95,9 +96,11 @@ def _best_lines(cleaned: DataFrame) -> DataFrame:
     return cleaned.groupBy(*KEY).agg(F.min(line).alias("line"))
 
 
-def dedup_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The de-duplicated lines: the smallest line per key over the update log."""
+def dedup_table(spark: SparkSession, out_dir: str, days: list[datetime.date] | None = None) -> DataFrame:
+    """The de-duplicated lines, of some days or all: the smallest line per key over the update log."""
     log = spark.read.parquet(f"{out_dir}/log")
+    if days is not None:
+        log = log.where(F.col("day").isin(days))
     best = log.groupBy(*KEY).agg(F.min(F.struct(*[c for c in LINE_COLUMNS if c not in KEY])).alias("l"))
     return best.select(*[F.col(f"l.{c}").alias(c) if c not in KEY else F.col(c) for c in LINE_COLUMNS])
 
@@ -225,7 +228,17 @@ def silver_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return best.select(*KEY, "r.*").select(*silver.IQAIR_SILVER_COLUMNS)
 
 
-UPSERT_CONTEXT = 5  # rows before a change that the series features read
+def _near_changes(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame:
+    """``(sensor_location, day)`` that the rows around a batch's changes can lie on.
+
+    The log of days names the days on which each sensor has readings. Features
+    read five rows back, and each of these days has a row at least, so five days
+    with readings on either side of a change always hold its neighbours.
+    """
+    days = spark.read.parquet(f"{out_dir}/days").groupBy("sensor_location", "day").agg(
+        F.max(F.col("batch_id") == batch_id).alias("changed"))
+    around = Window.partitionBy("sensor_location").orderBy("day").rowsBetween(-silver.SENSOR_LOOKBACK, silver.SENSOR_LOOKBACK)
+    return days.withColumn("near", F.max("changed").over(around)).where("near").select("sensor_location", "day")
 
 
 def silver_upsert_stream(spark: SparkSession, landed_dir: str, out_dir: str, checkpoint: str,
@@ -234,31 +247,27 @@ def silver_upsert_stream(spark: SparkSession, landed_dir: str, out_dir: str, che
 
     The de-duplication state decides which line holds each key (an earlier
     line by file order replaces a later one; a line landed twice changes
-    nothing). Features read at most five rows back, so a change at time t
-    can only alter rows from t on: each batch rebuilds, per touched sensor,
-    the suffix of its series from the earliest changed key, with the five
-    lines before it as context, and writes it under the batch's id. Reading
-    the table takes each key's row from its newest rebuild. The checkpoint
-    records the processed files, so a restart resumes after the last
-    committed batch and a replayed batch overwrites its own output.
+    nothing). A changed reading alters its own row and the next five of its
+    series, so each batch rewrites just these, from the days around its
+    changes; other days of the log are not read. Reading the table takes each
+    key's row from its newest rewrite. The checkpoint records the processed
+    files, so a restart resumes after the last committed batch and a replayed
+    batch overwrites its own output.
     """
-    from sensorlake.operators.stats import top_k_per_group
 
     def rebuild(rows: DataFrame, batch_id: int) -> None:
-        start = rows.groupBy("sensor_location").agg(F.min("created_at").alias("__from"))
-        lines = dedup_table(spark, out_dir).join(start, "sensor_location")
-        before = lines.filter(F.col("created_at") < F.col("__from"))
-        context = top_k_per_group(before, ["sensor_location"], [F.col("created_at").desc()], UPSERT_CONTEXT)
-        cut = context.groupBy("sensor_location").agg(F.min("created_at").alias("__cut"))
-        suffix = lines.join(cut, "sensor_location", "left").filter(
-            F.col("created_at") >= F.coalesce(F.col("__cut"), F.col("__from"))
-        ).drop("__cut")
-        rebuilt = silver.dedupe_and_features(suffix).filter(F.col("created_at") >= F.col("__from"))
-        rebuilt.select(
-            "sensor_location", "created_at", "aqi", "pm25", "aqi_category", "temperature",
-            "humidity", "wind_speed", "sensor_frozen", *calendar_columns("created_at"),
-            "aqi_roll3h", "aqi_roll6h", "aqi_lag1h", "aqi_lag3h", "aqi_delta1h",
-        ).write.mode("overwrite").parquet(f"{out_dir}/silver/batch_id={batch_id}")
+        rows.select("sensor_location", "day").distinct().write.mode("overwrite").parquet(f"{out_dir}/days/batch_id={batch_id}")
+        near = _near_changes(spark, out_dir, batch_id)
+        days = [r["day"] for r in near.select("day").distinct().collect()]
+        lines = dedup_table(spark, out_dir, days).withColumn("day", F.to_date("created_at"))
+        lines = lines.join(near, ["sensor_location", "day"], "left_semi").join(
+            rows.select(*KEY, F.lit(1).alias("changed")), list(KEY), "left")
+
+        def due(w: WindowSpec) -> list[Column]:
+            return [F.max("changed").over(w.rowsBetween(-silver.SENSOR_LOOKBACK, 0)).alias("due")]
+
+        rebuilt = silver.dedupe_and_features(lines, extra=due, extra_inputs=("changed",)).where("due = 1")
+        silver.silver_columns(rebuilt).write.mode("overwrite").parquet(f"{out_dir}/silver/batch_id={batch_id}")
         rows.select("file_name").distinct().write.mode("overwrite").parquet(
             f"{out_dir}/files/batch_id={batch_id}"
         )

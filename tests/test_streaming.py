@@ -2,6 +2,9 @@
 
 import datetime as dt
 import os
+import random
+
+import pytest
 
 from sensorlake.plans import silver
 from sensorlake.streaming import readings as streams
@@ -90,3 +93,30 @@ def test_stuck_alerts_follow_late_and_resent_lines(spark, scratch):
                                           f"{scratch}/ck", max_files=1)
     # the late 7 breaks the first run; the re-sent 8 loses to the line before it
     assert sorted(r["created_at"].minute for r in alerts.collect()) == [8, 9, 10, 11]
+
+
+def _random_files(seed):
+    """Made-up lines of a dense and a sparse sensor, out of order, some sent again in another file."""
+    draw = random.Random(seed)
+    files = [[] for _ in range(4)]
+    for sensor, step in (("dense", 7), ("sparse", 2900)):
+        time = dt.datetime(2025, 1, 1)
+        for i in range(90):
+            time += dt.timedelta(minutes=draw.randint(1, 2 * step))
+            for k in {min(3, i // 25), draw.randrange(4) if draw.random() < 0.2 else min(3, i // 25)}:
+                files[k].append(_line(f"{'dbca'[k]}.csv", len(files[k]) + 1, str(time), sensor, str(draw.choice([4, 4, 4, 5]))))
+    return files
+
+
+@pytest.mark.parametrize("first, per_batch", [(1, 1), (3, 2)])
+def test_upsert_rewrites_only_around_changes(spark, scratch, first, per_batch):
+    files = _random_files(first)
+    glob = f"{scratch}/in/*/*.parquet"
+    _land(spark, f"{scratch}/in", files[:first])
+    streams.silver_upsert_stream(spark, glob, f"{scratch}/u", f"{scratch}/ck", per_batch)
+    _land(spark, f"{scratch}/in", files[first:], start=first)  # restart with more files landed
+    got = streams.silver_upsert_stream(spark, glob, f"{scratch}/u", f"{scratch}/ck", per_batch)
+    assert _same(got, silver.iqair_silver(spark.createDataFrame([line for f in files for line in f], SCHEMA)))
+    changed = spark.read.parquet(f"{scratch}/u/log").groupBy("batch_id").count().collect()
+    written = {r["batch_id"]: r["count"] for r in spark.read.parquet(f"{scratch}/u/silver").groupBy("batch_id").count().collect()}
+    assert all(written[r["batch_id"]] <= 6 * r["count"] for r in changed)
