@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 # Input values are taken to at most this many decimals when summed exactly.
 EXACT_SCALE = 6
+# From here on a double has no decimals, and its micro-units no longer fit an exact sum.
+HUGE = 1e17
 
 
 def _col(c: Column | str) -> Column:
@@ -27,12 +29,19 @@ def round_half_even(c: Column | str, digits: int) -> Column:
 
 
 def micro_units(c: Column | str) -> Column:
-    """A measurement as an exact integer count of 10^-6 units.
+    """A measurement as an exact integer count of 10^-6 units; NULL from :data:`HUGE` on.
 
-    ``decimal(24,0)`` takes values up to 10^18, far beyond any physical
-    measure that a broken sensor may report; its sum is ``decimal(34,0)``.
+    ``decimal(24,0)`` holds all smaller values, far beyond any physical measure;
+    its sum is ``decimal(34,0)``.
     """
-    return F.rint(_col(c) * F.lit(10 ** EXACT_SCALE)).cast("decimal(24,0)")
+    c = _col(c)
+    return F.when(F.abs(c) < HUGE, F.rint(c * F.lit(10 ** EXACT_SCALE)).cast("decimal(24,0)"))
+
+
+def _exact_unless_huge(c: Column, exact: Column, digits: int | None = None) -> Column:
+    """Aggregate: ``exact``, or the plain mean of doubles if some value is too large for exact sums."""
+    plain = F.avg(c.cast("double"))
+    return F.when(F.max(F.abs(c)) >= HUGE, plain if digits is None else F.bround(plain, digits)).otherwise(exact)
 
 
 def rounded_ratio(num: Column, den: Column) -> Column:
@@ -61,7 +70,8 @@ def mean_half_even(c: Column | str, digits: int) -> Column:
     total = F.sum(micro_units(c))
     n = F.count(c)
     den = n.cast("decimal(38,0)") * F.lit(10 ** (EXACT_SCALE - digits)).cast("decimal(38,0)")
-    return (rounded_ratio(total, den).cast("double") / F.lit(10.0 ** digits)).cast("double")
+    exact = (rounded_ratio(total, den).cast("double") / F.lit(10.0 ** digits)).cast("double")
+    return _exact_unless_huge(c, exact, digits)
 
 
 def mean_of_means(c: Column | str, digits: int) -> Column:
@@ -71,8 +81,9 @@ def mean_of_means(c: Column | str, digits: int) -> Column:
     them and the mean is first rounded to 12, which removes what the division
     of each value left behind.
     """
-    mean = F.avg(_col(c).cast("decimal(36,18)"))
-    return F.bround(F.bround(mean.cast("decimal(38,16)"), 12), digits).cast("double")
+    c = _col(c)
+    mean = F.avg(F.when(F.abs(c) < HUGE, c.cast("decimal(36,18)")))
+    return _exact_unless_huge(c, F.bround(F.bround(mean.cast("decimal(38,16)"), 12), digits).cast("double"), digits)
 
 
 def percent_half_even(part: Column, whole: Column, digits: int) -> Column:
@@ -86,6 +97,6 @@ def exact_mean(c: Column | str) -> Column:
     c = _col(c)
     total = F.sum(micro_units(c))
     n = F.count(c)
-    return F.when(
+    return _exact_unless_huge(c, F.when(
         n > 0, (total.cast("double") / n.cast("double")) / F.lit(float(10 ** EXACT_SCALE))
-    )
+    ))

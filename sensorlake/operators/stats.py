@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -83,6 +84,33 @@ def least_squares(x: Column | str, y: Column | str) -> list[Column]:
     return [slope, intercept, r2, F.count_if(both)]
 
 
+def with_quantiles(stats: DataFrame, rows: DataFrame, keys: Sequence[str], value: str, fractions: Sequence[float],
+                   name: str = "__q") -> DataFrame:
+    """``stats``, one row per ``keys``, with an array of exact, linearly interpolated quantiles of ``value``.
+
+    Equal values are first counted across the cluster; running sums of the
+    counts, in order of the values, then show where each rank lies. Unlike an
+    exact percentile aggregate no task holds a group's values in memory: they
+    are sorted, on disk if need be. Groups without values get NULL.
+    """
+    v, n = F.col(value).cast("double"), F.col("__n")
+    counts = rows.where(v.isNotNull()).groupBy(*keys, v.alias("__v")).agg(F.count(F.lit(1)).alias("__n"))
+    group = Window.partitionBy(*keys)
+    ranked = counts.select(*keys, "__v", n, F.sum("__n").over(group.orderBy("__v")).alias("__upto"), F.sum("__n").over(group).alias("__all"))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((rank >= F.col("__upto") - n) & (rank < F.col("__upto")), F.col("__v")))
+
+    places = [F.lit(q) * (F.col("__all") - 1) for q in fractions]
+    cells = [F.struct(at(F.floor(p)).alias("low"), at(F.ceil(p)).alias("high"), F.max(p - F.floor(p)).alias("part")) for p in places]
+    found = ranked.groupBy(*keys).agg(F.array(*cells).alias("__cells"))
+    between = F.transform("__cells", lambda c: F.when(c["low"] == c["high"], c["low"])
+                          .otherwise((1 - c["part"]) * c["low"] + c["part"] * c["high"]))
+    found = found.select(*[F.col(k).alias(f"__key_{k}") for k in keys], between.alias(name))
+    same = [F.col(k).eqNullSafe(F.col(f"__key_{k}")) for k in keys]
+    return stats.join(found, reduce(Column.__and__, same), "left").drop(*[f"__key_{k}" for k in keys])
+
+
 def top_k_per_group(
     df: DataFrame,
     group: Sequence[str],

@@ -21,7 +21,7 @@ from sensorlake.functions.numeric import (
     percent_half_even,
     round_half_even,
 )
-from sensorlake.operators.stats import densify, least_squares, pair_count, pearson
+from sensorlake.operators.stats import densify, least_squares, pair_count, pearson, with_quantiles
 from sensorlake.presets import (
     CORRELATION_MEASURES,
     DESCRIBE_LABELS,
@@ -109,13 +109,9 @@ def daily_by_sensor_wide(daily: DataFrame) -> DataFrame:
 
 def sensor_box_stats(iq: DataFrame) -> DataFrame:
     """Exact box-plot statistics of AQI per sensor (linear-interpolated quartiles)."""
-    q = F.percentile("aqi", [0.25, 0.5, 0.75])
-    return iq.groupBy("sensor_location").agg(
-        F.min("aqi").alias("min"),
-        q.alias("__q"),
-        F.max("aqi").alias("max"),
-        exact_mean("aqi").alias("mean"),
-    ).select(
+    stats = iq.groupBy("sensor_location").agg(
+        F.min("aqi").alias("min"), F.max("aqi").alias("max"), exact_mean("aqi").alias("mean"))
+    return with_quantiles(stats, iq, ["sensor_location"], "aqi", [0.25, 0.5, 0.75]).select(
         "sensor_location", "min",
         F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"), F.col("__q")[2].alias("q3"),
         "max", "mean",
@@ -215,12 +211,8 @@ def station_summary(st: DataFrame) -> DataFrame:
 
 def monthly_pm25_stats(st: DataFrame) -> DataFrame:
     """PM2.5 by month of year per station: mean, median, P75, max (years pooled)."""
-    q = F.percentile("pm25", [0.5, 0.75])
-    return st.groupBy("station", "month").agg(
-        exact_mean("pm25").alias("mean"),
-        q.alias("__q"),
-        F.max("pm25").alias("max"),
-    ).select(
+    stats = st.groupBy("station", "month").agg(exact_mean("pm25").alias("mean"), F.max("pm25").alias("max"))
+    return with_quantiles(stats, st, ["station", "month"], "pm25", [0.5, 0.75]).select(
         "station", "month", month_abbrev("month").alias("month_name"), "mean",
         F.col("__q")[0].alias("median"), F.col("__q")[1].alias("p75"), "max",
     )
@@ -353,15 +345,14 @@ def describe_measures(light: DataFrame, measures=DESCRIBE_LABELS) -> DataFrame:
             for m in names
         ])),
     )
-    q = F.percentile("value", [0.25, 0.5, 0.75])
     agg = long.groupBy("station", "measure").agg(
         F.count("value").alias("count"),
         mean_half_even("value", 2).alias("mean"),
         round_half_even(F.stddev_samp("value"), 2).alias("std"),
         round_half_even(F.min("value"), 2).alias("min"),
-        q.alias("__q"),
         round_half_even(F.max("value"), 2).alias("max"),
     )
+    agg = with_quantiles(agg, long, ["station", "measure"], "value", [0.25, 0.5, 0.75])
     label = None
     for m, text in measures:
         cond = F.col("measure") == m

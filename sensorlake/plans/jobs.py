@@ -285,17 +285,23 @@ def _contents(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {"iqair": tables.readings(spark, folder), "inmet": tables.station_sheet(spark, folder)}
 
 
+def _manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """What the landing area holds, stored once per version of the deliveries and read by all later jobs."""
+    return layers.silver_layer(
+        spark, folder, "landing_manifest", [tables.LANDINGS, tables.READINGS, tables.STATION_SHEET],
+        lambda: landing.landing_manifest(tables.landings(spark, folder), _contents(spark, folder)))
+
+
 def land_raw_files(spark: SparkSession, folder: str) -> DataFrame:
     """Land every delivered file under source and ingest date and write the manifest."""
     return landing.land_files(
-        tables.landings(spark, folder), _contents(spark, folder), output_path(spark, folder, "bronze")
+        tables.landings(spark, folder), _contents(spark, folder), output_path(spark, folder, "bronze"), _manifest(spark, folder)
     )
 
 
 def latest_landed_file(spark: SparkSession, folder: str) -> DataFrame:
     """Per source, the landed file with the newest modification time."""
-    manifest = landing.landing_manifest(tables.landings(spark, folder), _contents(spark, folder))
-    return landing.latest_landed_file(manifest)
+    return landing.latest_landed_file(_manifest(spark, folder))
 
 
 # ----------------------------------------------------------------- quality
@@ -512,9 +518,9 @@ def ingest_sensor_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landed_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Land delivered files byte for byte and list them; files missing at their origin go to a report."""
+    """Land delivered files byte for byte and list them; missing files and names with a path go to a report."""
     files = tables.raw_files(spark, folder)
-    skipped = files.where("content is null").select("file_id", "source", "file_name", "origin_path")
+    skipped = files.where(~deliveries.can_land(files)).select("file_id", "source", "file_name", "origin_path")
     write_report(skipped, output_path(spark, folder, "reports", "skipped_deliveries"))
     return deliveries.land_deliveries(files, output_path(spark, folder, "delivered"))
 
@@ -586,7 +592,7 @@ def headline_findings(spark: SparkSession, folder: str) -> DataFrame:
 def layer_run_report(spark: SparkSession, folder: str) -> DataFrame:
     """Figures of every layer of a full run; each layer's report is stored with its run time."""
     iq, st = _iq(spark, folder), _st(spark, folder)
-    landed = landing.landing_manifest(tables.landings(spark, folder), _contents(spark, folder))
+    landed = _manifest(spark, folder)
     per_source = landed.groupBy("source").agg(F.count("*").alias("n"))
     sources = tables.landings(spark, folder).select("source").distinct().join(per_source, "source", "left")
     n_iq, n_st = iq.count(), st.count()

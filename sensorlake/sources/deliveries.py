@@ -93,15 +93,21 @@ def _written(area: str, path: Column, content: Column) -> Column:
     return write.asNondeterministic()(path, content)
 
 
+def can_land(files: DataFrame) -> Column:
+    """Whether a delivery has content and a plain file name, which cannot lead out of the landing area."""
+    return files["content"].isNotNull() & ~files["file_name"].rlike(r"[/\\]|^\.{0,2}$")
+
+
 def land_deliveries(files: DataFrame, area: str) -> DataFrame:
     """Write delivered files unchanged into ``area`` and return the stored manifest, one row per landed file.
 
     Of deliveries of one source, day and name the last one remains. Missing
-    files are skipped and replace nothing. Executors write the files; their
+    files, and names with a path in them (:func:`can_land`), are skipped and
+    replace nothing. Executors write the files; their
     bytes never reach Spark's driver.
     """
     day = F.to_date("delivered_at")
-    present = files.where("content is not null").withColumn("ingest_date", day)
+    present = files.where(can_land(files)).withColumn("ingest_date", day)
     last = present.groupBy("source", "ingest_date", "file_name").agg(
         F.max(F.struct("delivered_at", "file_id"))["file_id"].alias("file_id"))
     path = F.concat(F.lit("fonte="), "source", F.lit("/data="), F.date_format("ingest_date", "yyyy-MM-dd"),

@@ -4,6 +4,7 @@ import datetime as dt
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from sensorlake.sources.deliveries import csv_deliveries, land_deliveries, reading_lines
 
@@ -43,3 +44,10 @@ def test_last_delivery_lands_unchanged(files, scratch):
     assert row["landed_path"] == "fonte=iqair/data=2025-03-01/a é.csv"
     with open(f"{scratch}/two/files/{row['landed_path']}", "rb") as f:
         assert f.read() == CONTENTS[1]
+
+
+def test_names_cannot_leave_the_landing_area(files, scratch):
+    bad = files.where("file_id = 0")
+    for name in ("../out.csv", "a/b.csv", "..", "c\\d.csv", ""):
+        assert land_deliveries(bad.withColumn("file_name", F.lit(name)), f"{scratch}/area").count() == 0
+    assert land_deliveries(bad.withColumn("file_name", F.lit("..a.csv")), f"{scratch}/area").count() == 1

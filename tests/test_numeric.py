@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from sensorlake.functions.numeric import mean_half_even, percent_half_even, round_half_even
+from sensorlake.functions.numeric import exact_mean, mean_half_even, mean_of_means, percent_half_even, round_half_even
 
 
 def test_round_half_even_on_decimal_text(spark):
@@ -32,3 +32,10 @@ def test_percent_half_even(spark):
     df = spark.createDataFrame([(1,), (0,), (0,)], "v int")
     got = df.agg(percent_half_even(F.count_if(F.col("v") > 0), F.count(F.lit(1)), 2)).collect()[0][0]
     assert got == 33.33
+
+
+def test_means_of_values_of_any_size(spark):
+    for values, want in (([1e19, 3e19], 2e19), ([1e300], 1e300), ([1e300, None, -1e300], 0.0), ([1e17], 1e17)):
+        df = spark.createDataFrame([(v,) for v in values], "x double")
+        got = df.agg(mean_half_even("x", 2), mean_of_means("x", 2), exact_mean("x")).first()
+        assert tuple(got) == (want,) * 3

@@ -50,8 +50,8 @@ def test_rolling_sum_is_null_only_when_all_null(spark):
 def test_frozen_flag(spark):
     frozen = _feature(spark, [10.0] * 7 + [12.0], lambda w: frozen_flag("v", 6, w))
     assert frozen == [0, 0, 0, 0, 0, 1, 1, 0]
-    normal = _feature(spark, [3.5, 7.0, 6.25, 21.0, 20.0, 4.75, 9.5, 18.0], lambda w: frozen_flag("v", 6, w))
-    assert normal == [0] * 8
+    normal = _feature(spark, [2.0, 2.0, 2.0, 3.0, 2.0, 2.0, 2.0, 2.0, 2.0, 4.0, 4.0], lambda w: frozen_flag("v", 6, w))
+    assert normal == [0] * 11
     assert _feature(spark, [5.0, 5.0, 5.0, 5.0, 10.0], lambda w: frozen_flag("v", 4, w))[-2:] == [1, 0]
     assert _feature(spark, [None] * 6, lambda w: frozen_flag("v", 6, w)) == [0] * 6
     assert _feature(spark, [3.0], lambda w: frozen_flag("v", 6, w)) == [0]
