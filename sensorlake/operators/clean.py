@@ -74,11 +74,6 @@ def select_existing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*[c for c in cols if c in df.columns])
 
 
-def drop_incomplete(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drop rows with a NULL in any of ``cols``."""
-    return df.dropna(subset=list(cols))
-
-
 def filter_members(df: DataFrame, col: str, values: Sequence | None, empty_means_all: bool = True) -> DataFrame:
     """Keep rows whose ``col`` is one of ``values``.
 

@@ -23,6 +23,7 @@ from sensorlake.operators.clean import (
     not_status,
     nullify_columns,
     require_columns,
+    select_existing,
 )
 from sensorlake.operators.series import (
     BUCKET,
@@ -255,12 +256,7 @@ def inmet_silver(sheet: DataFrame, bucketed: bool = True) -> DataFrame:
     else:
         first = keep_first(s1, ["station", "datetime"], order)
         out = series_window(first, ["station"], ["datetime"], STATION_LOOKBACK, station_features)
-    return out.select(
-        "datetime", "station", "pm25", "pm10", "temp", "rh", "rain", "no2", "co", "o3",
-        "so2", "wind_speed", "wind_dir", "sensor_frozen", *calendar_columns("datetime"),
-        "pm25_roll3h", "pm25_roll6h", "pm25_roll24h", "pm25_lag1h", "pm25_lag3h",
-        "pm25_delta1h", "rain_acc6h",
-    )
+    return select_existing(out.select("*", *calendar_columns("datetime")), INMET_SILVER_COLUMNS)
 
 
 def two_station_rows(sheet: DataFrame) -> DataFrame:
