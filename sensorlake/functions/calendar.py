@@ -19,6 +19,22 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def clock_hour(time: Column) -> Column:
+    """Start of the clock hour, without passing through the session's time zone."""
+    return F.make_timestamp_ntz(F.year(time), F.month(time), F.day(time), F.hour(time), F.lit(0), F.lit(0))
+
+
+def hour_number(time: Column) -> Column:
+    """Clock hours since 1970, without passing through the session's time zone."""
+    return F.unix_date(F.to_date(time)).cast("long") * 24 + F.hour(time)
+
+
+def clock_micros(time: Column) -> Column:
+    """Microseconds of clock time since 1970, without passing through the session's time zone."""
+    seconds = F.extract(F.lit("SECOND"), time)  # a decimal with all fractions
+    return (hour_number(time) * 60 + F.minute(time)) * 60_000_000 + (seconds * 1_000_000).cast("long")
+
+
 def season(month: Column | str, title: bool = False) -> Column:
     """Season of a month 1-12: rain Jan-Jun, dry Jul-Oct, transition Nov-Dec; NULL otherwise."""
     m = _col(month)

@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sensorlake.functions.calendar import season
-from sensorlake.presets import BANDS_FOUR, SEASON_LEVELS
+from sensorlake.presets import BANDS_FOUR, SEASON_LEVELS, WHO_PM25_DAILY
 
 
 def _col(c: Column | str) -> Column:
@@ -48,10 +48,14 @@ def fired(rules: Sequence[tuple[Column, str]]) -> Column:
     )
 
 
-def ride_gear(pm25: Column, no2: Column, rain_6h: Column, month: Column) -> Column:
-    """Gear list for a riding hour; ``standard_gear`` when no rule fires."""
+def ride_gear(pm25: Column, no2: Column, rain_6h: Column, month: Column, who_warning: bool = False) -> Column:
+    """Gear list for a riding hour; ``standard_gear`` when no rule fires.
+
+    ``who_warning`` adds a warning above the WHO daily guideline.
+    """
     rules = [
         (pm25 > 12, "filtered_helmet"),
+        *([(pm25 > WHO_PM25_DAILY, "who_warning")] if who_warning else []),
         (pm25 > 25, "n95_mask"),
         (no2 > 40, "closed_visor"),
         (rain_6h > 5, "raincoat"),

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorlake.functions.calendar import clock_micros
+
 HOUR = 3_600_000_000
 
 
@@ -18,8 +20,7 @@ def rolling_hours(rows: DataFrame, key: str, time: str, values: Sequence[str], h
     holds a whole series.
     """
     length = max(hours) * HOUR
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(time))
-    rows = rows.select(key, time, *values, micros.alias("__us"))
+    rows = rows.select(key, time, *values, clock_micros(F.col(time)).alias("__us"))
     own = F.floor(F.col("__us") / length)
     rows = rows.withColumn("__own", own).withColumn("__bucket", F.explode(F.array(F.col("__own"), F.col("__own") + 1)))
     series, columns = Window.partitionBy(key, "__bucket").orderBy("__us"), []

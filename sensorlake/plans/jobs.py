@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators.clock import rolling_hours
-from sensorlake.plans import advice, audit, delivered, forecast, gold, model, quality, reports, runs, silver
+from sensorlake.plans import advice, audit, delivered, forecast, gold, hourly, model, quality, reports, runs, silver
 from sensorlake.sources import deliveries, landing, layers, tables, workbooks
 from sensorlake.sources.files import load_table, save_table, write_report
 from sensorlake.sources.workspace import output_path
@@ -624,3 +624,62 @@ def export_model_section(spark: SparkSession, folder: str) -> DataFrame:
 def pm25_forecast_6h(spark: SparkSession, folder: str) -> DataFrame:
     """PM2.5 per station six hours ahead, for the latest fifth of the hours."""
     return forecast.forecasts(spark, _st(spark, folder), *model_folders(spark, folder))
+
+
+# ------------------------------------------------------------ hourly series
+
+
+def _sensors(spark: SparkSession, folder: str) -> DataFrame:
+    iq = _iq(spark, folder)
+    return hourly.sensor_rows(iq, reports.sensor_spellings(iq))
+
+
+def hourly_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Regular hourly series of every station and sensor, stored once per input version, short gaps filled and marked."""
+    return layers.silver_layer(
+        spark, folder, "hourly_series", [tables.READINGS, tables.STATION_SHEET],
+        lambda: hourly.hourly_series(_sensors(spark, folder), hourly.station_rows(_two(spark, folder))))
+
+
+def ride_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's best and worst three hours to ride on every day."""
+    return hourly.ride_windows(hourly_series(spark, folder))
+
+
+def sensor_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's PM2.5 calibrated against the stations; its corrected hours are stored as ``corrected_pm25``."""
+    pairs = hourly.paired_hours(hourly_series(spark, folder))
+    lines = hourly.calibration_lines(pairs)
+    place = output_path(spark, folder, "corrected_pm25")
+    save_table(hourly.corrected_hours(pairs, lines), place)
+    return hourly.sensor_calibration(spark.read.parquet(place), lines)
+
+
+def data_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Coverage, records, parameters and frequency of every station and sensor."""
+    return hourly.data_inventory(_sensors(spark, folder), hourly.station_rows(_two(spark, folder)))
+
+
+def smoke_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of days above the WHO daily PM2.5 guideline, per station."""
+    return hourly.smoke_episodes(gold.daily_station_rollup(_st(spark, folder)))
+
+
+# ---------------------------------------------------------------- forecasts
+
+
+def ride_notifications(spark: SparkSession, folder: str) -> DataFrame:
+    """Riding advice for every six-hour forecast; rows where it changes are stored as ``ride_notices``, to be sent."""
+    predicted = forecast.forecasts(spark, _st(spark, folder), *model_folders(spark, folder), keep=("no2", "rain_acc6h"))
+    place = output_path(spark, folder, "ride_advice")
+    save_table(forecast.ride_advice(predicted), place)
+    advised = forecast.with_notices(spark.read.parquet(place))
+    save_table(advised.where("notify"), output_path(spark, folder, "ride_notices"))
+    return advised
+
+
+def forecast_model_choice(spark: SparkSession, folder: str) -> DataFrame:
+    """Kinds of six-hour forecaster compared quarter by quarter on later data; the best is fitted anew and saved."""
+    place = output_path(spark, folder, "forecast_rows")
+    save_table(forecast.usable_rows(_st(spark, folder)), place)
+    return forecast.choose_forecaster(spark, spark.read.parquet(place), *model_folders(spark, folder))

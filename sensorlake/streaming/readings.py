@@ -24,7 +24,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from sensorlake.functions.calendar import clock_hour, clock_micros
 from sensorlake.plans import silver
+from sensorlake.plans.reports import plain_name
+from sensorlake.presets import FAVOURABLE_AQI_BELOW, FAVOURABLE_TEMP_BELOW
 
 READINGS_SCHEMA = StructType(
     [StructField("file_name", StringType()), StructField("line_no", LongType())]
@@ -150,11 +153,6 @@ def dedup_stream(spark: SparkSession, landed_dir: str, out_dir: str, checkpoint:
 HOURLY_COLUMNS = ("sensor_location", "window_start", "window_end", "n_rows", "aqi_mean", "pm25_mean")
 
 
-def clock_hour(time: Column) -> Column:
-    """Start of the clock hour, without passing through the session's time zone."""
-    return F.make_timestamp_ntz(F.year(time), F.month(time), F.day(time), F.hour(time), F.lit(0), F.lit(0))
-
-
 def _hourly(lines: DataFrame) -> DataFrame:
     from sensorlake.functions.numeric import exact_mean
 
@@ -274,3 +272,40 @@ def silver_upsert_stream(spark: SparkSession, landed_dir: str, out_dir: str, che
 
     dedup_stream(spark, landed_dir, out_dir, checkpoint, max_files, on_batch=rebuild)
     return silver_table(spark, out_dir)
+
+
+# ------------------------------------------------------- current conditions
+
+CURRENT_VALUES = ("aqi", "pm25", "temperature", "humidity", "wind_speed")
+
+
+def current_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest reading of every sensor and whether it favours riding; can be read while the stream runs."""
+    log = spark.read.parquet(f"{out_dir}/current")
+    latest = log.groupBy("sensor").agg(F.min("line").alias("line")).select("sensor", "line.*")
+    favourable = (F.col("aqi") < FAVOURABLE_AQI_BELOW) & (F.col("temperature") < FAVOURABLE_TEMP_BELOW)
+    return latest.select("sensor", "created_at", *CURRENT_VALUES, F.coalesce(favourable, F.lit(False)).alias("favourable"))
+
+
+def current_conditions_stream(spark: SparkSession, landed_dir: str, out_dir: str, checkpoint: str,
+                              max_files: int = 4) -> DataFrame:
+    """Keep the latest reading of every sensor current as files land.
+
+    Spellings of one sensor's name are brought to one form. The newest line
+    wins; of several with one time, the first by file name and line number, so
+    late lines, lines landed twice and the order of files change nothing. State
+    is one line per sensor. Each batch writes the sensors it changed under its
+    own id, with overwrite, so a replayed batch changes nothing either.
+    """
+    _use_rocksdb(spark)
+    cleaned = silver.clean_readings(readings_stream(spark, landed_dir, max_files))
+    # newest first, so that the smallest struct is the line to keep
+    line = F.struct((-clock_micros(F.col("created_at"))).alias("age"), "file_name", "line_no", "created_at", *CURRENT_VALUES)
+    latest = cleaned.groupBy(plain_name("sensor_location").alias("sensor")).agg(F.min(line).alias("line"))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_dir}/current/batch_id={batch_id}")
+
+    _run(latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+         .foreachBatch(sink).trigger(availableNow=True).start())
+    return current_table(spark, out_dir)

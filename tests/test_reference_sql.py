@@ -5,7 +5,7 @@ import os
 import pytest
 
 from oracle_compare import compare
-from sensorlake.plans import jobs
+from sensorlake.plans import hourly_sql, jobs
 from sensorlake.plans import reference_sql as sql
 
 PAIRS = {
@@ -46,6 +46,11 @@ PAIRS = {
     "latest_landed_file": sql.LATEST_LANDED_FILE_SQL,
     "rejected_readings": sql.REJECTED_READINGS_SQL,
     "duplicate_reading_keys": sql.DUPLICATE_READING_KEYS_SQL,
+    "hourly_series": hourly_sql.HOURLY_SERIES_SQL,
+    "ride_windows": hourly_sql.RIDE_WINDOWS_SQL,
+    "sensor_calibration": hourly_sql.SENSOR_CALIBRATION_SQL,
+    "data_inventory": hourly_sql.DATA_INVENTORY_SQL,
+    "smoke_episodes": hourly_sql.SMOKE_EPISODES_SQL,
 }
 
 

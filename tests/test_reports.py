@@ -69,3 +69,28 @@ def test_forecasts_use_only_the_past(spark, scratch):
     out = forecast.forecasts(spark, st, f"{scratch}/runs", f"{scratch}/models")
     assert out.agg(F.max(F.abs(F.col("predicted") - F.col("actual")))).first()[0] < 1.5
     assert forecast.fit(rows.limit(0)).transform(rows).where("prediction = pm25").count() == rows.count()
+
+
+def test_riders_are_notified_when_the_advice_changes(spark):
+    hours = [("N", START + dt.timedelta(hours=h), START + dt.timedelta(hours=h + 6), pm25, None, 0.0)
+             for h, pm25 in [(0, -3.0), (1, 1.0), (800, 16.0), (801, 16.2), (802, 26.0)]]
+    rows = spark.createDataFrame(hours, "station string, datetime timestamp_ntz, target_time timestamp_ntz, predicted double, "
+                                        "no2 double, rain_acc6h double")
+    got = forecast.with_notices(forecast.ride_advice(rows)).orderBy("datetime").collect()
+    assert [r["notify"] for r in got] == [True, False, True, False, True]
+    assert got[0]["pm25_pred"] == 0.0 and got[0]["gear"] == ["standard_gear"]
+    assert got[-1]["gear"] == ["filtered_helmet", "who_warning", "n95_mask"]
+
+
+def test_forecasters_are_compared_on_later_quarters(spark, scratch):
+    hours = [("N", START + dt.timedelta(hours=2 * h), 10.0 * (h // 500 % 2) + h % 3) for h in range(3000)]
+    st = spark.createDataFrame(hours, "station string, datetime timestamp_ntz, pm25 double").withColumns(
+        {c: F.col("pm25") for c in ("pm25_lag1h", "pm25_roll6h", "pm25_roll24h")})
+    rows = forecast.usable_rows(st)
+    got = forecast.choose_forecaster(spark, rows, f"{scratch}/runs", f"{scratch}/models").collect()
+    assert sorted({r["quarter_start"].month for r in got}) == [4, 7] and len(got) == 8
+    errors = {k: sum(r["mae"] * r["n_test"] for r in got if r["model"] == k) for k in forecast.KINDS}
+    assert {r["model"] for r in got if r["chosen"]} == {min(errors, key=errors.get)}
+    runs = spark.read.parquet(f"{scratch}/runs")
+    assert runs.count() == 4 and runs.where("model_path is not null").count() == 1
+    assert forecast.choose_forecaster(spark, rows.limit(0), f"{scratch}/none", f"{scratch}/none").count() == 0

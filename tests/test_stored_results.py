@@ -8,7 +8,7 @@ from sensorlake.operators.stats import least_squares, pearson
 from sensorlake.plans import jobs, runs
 from sensorlake.sources import layers, tables
 from sensorlake.sources.workspace import WORKSPACE_CONF, output_path
-from sensorlake.streaming.readings import clock_hour
+from sensorlake.functions.calendar import clock_hour
 
 
 @pytest.fixture()

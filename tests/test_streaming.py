@@ -120,3 +120,16 @@ def test_upsert_rewrites_only_around_changes(spark, scratch, first, per_batch):
     changed = spark.read.parquet(f"{scratch}/u/log").groupBy("batch_id").count().collect()
     written = {r["batch_id"]: r["count"] for r in spark.read.parquet(f"{scratch}/u/silver").groupBy("batch_id").count().collect()}
     assert all(written[r["batch_id"]] <= 6 * r["count"] for r in changed)
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
+def test_current_conditions_keep_the_newest_line(spark, scratch, order):
+    glob = f"{scratch}/in/*/*.parquet"
+    extra = [_line("z.csv", 1, "2025-01-01 00:02:00", "s1 ", "1"), _line("c.csv", 1, "2025-01-01 00:02:00", "S1", "99")]
+    files = [*FILES[:2], FILES[2] + extra]  # a tie written in another spelling, and a line landed twice
+    _land(spark, f"{scratch}/in", [files[order[0]]])
+    streams.current_conditions_stream(spark, glob, f"{scratch}/out", f"{scratch}/ck", 1)
+    _land(spark, f"{scratch}/in", [files[i] for i in order[1:]], start=1)  # restart with more files landed
+    got = streams.current_conditions_stream(spark, glob, f"{scratch}/out", f"{scratch}/ck", 1)
+    assert sorted((r["sensor"], r["created_at"].minute, r["aqi"], r["favourable"]) for r in got.collect()) == [
+        ("s1", 2, 12.0, True), ("s2", 12, 7.0, True)]
