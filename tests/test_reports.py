@@ -86,7 +86,8 @@ def test_forecasters_are_compared_on_later_quarters(spark, scratch):
     hours = [("N", START + dt.timedelta(hours=2 * h), 10.0 * (h // 500 % 2) + h % 3) for h in range(3000)]
     st = spark.createDataFrame(hours, "station string, datetime timestamp_ntz, pm25 double").withColumns(
         {c: F.col("pm25") for c in ("pm25_lag1h", "pm25_roll6h", "pm25_roll24h")})
-    rows = forecast.usable_rows(st)
+    forecast.usable_rows(st).write.parquet(f"{scratch}/rows")
+    rows = spark.read.parquet(f"{scratch}/rows")
     got = forecast.choose_forecaster(spark, rows, f"{scratch}/runs", f"{scratch}/models").collect()
     assert sorted({r["quarter_start"].month for r in got}) == [4, 7] and len(got) == 8
     errors = {k: sum(r["mae"] * r["n_test"] for r in got if r["model"] == k) for k in forecast.KINDS}
