@@ -6,10 +6,9 @@ runs with ``availableNow`` so one call processes everything that has landed
 (the same code runs continuously with a processing-time trigger).
 
 * :func:`clean_stream` - row-wise cleaning, appended to a cleaned-lines table.
-* :func:`dedup_stream` - first line per reading key kept in the state store;
-  a smaller line arriving later replaces the emitted one. Updates are
-  appended to a log partitioned by batch and day; the table is the log's
-  latest row per key.
+* :func:`dedup_stream` - first line per reading key. Each batch adds its first
+  lines to a log partitioned by batch and day; the table is the log's smallest
+  line per key, so a smaller line arriving later replaces an earlier one.
 * :func:`hourly_means_stream` - hourly windows per sensor over the
   de-duplicated stream; each batch recomputes only the windows it touched.
 * :func:`silver_upsert_stream` - the silver table, rebuilt where a batch changes it.
@@ -19,6 +18,7 @@ runs with ``availableNow`` so one call processes everything that has landed
 from __future__ import annotations
 
 import datetime
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -43,26 +43,23 @@ LINE_COLUMNS = (
 KEY = ("sensor_location", "created_at")
 
 
-def _use_rocksdb(spark: SparkSession) -> None:
-    """Keyed state grows with the number of keys; keep it in RocksDB, off the JVM heap."""
-    conf = "spark.sql.streaming.stateStore.providerClass"
-    if not spark.conf.get(conf, None) or "HDFSBackedStateStoreProvider" in spark.conf.get(conf):
-        spark.conf.set(
-            conf, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        )
+# Landed bytes that one micro-batch takes: every batch has fixed costs, so their number must not follow the number of files.
+BATCH_BYTES = 1 << 30
+
+
+def files_stream(spark: SparkSession, schema: StructType, landed_dir: str, max_files: int | None = None) -> DataFrame:
+    """Landed Parquet files as a stream of whole files: :data:`BATCH_BYTES` per micro-batch, or ``max_files``."""
+    size = ("maxBytesPerTrigger", BATCH_BYTES) if max_files is None else ("maxFilesPerTrigger", max_files)
+    return spark.readStream.schema(schema).option(*size).parquet(landed_dir)
 
 
-def readings_stream(spark: SparkSession, landed_dir: str, max_files: int = 4) -> DataFrame:
-    """Landed sensor files as a stream, a few whole files per micro-batch.
+def readings_stream(spark: SparkSession, landed_dir: str, max_files: int | None = None) -> DataFrame:
+    """Landed sensor files as a stream.
 
     ``landed_dir`` is a folder or a glob of files; new files are picked up
     in modification-time order.
     """
-    return (
-        spark.readStream.schema(READINGS_SCHEMA)
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(landed_dir)
-    )
+    return files_stream(spark, READINGS_SCHEMA, landed_dir, max_files)
 
 
 def _run(query) -> None:
@@ -71,11 +68,25 @@ def _run(query) -> None:
         raise query.exception()
 
 
+def each_batch(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None]) -> None:
+    """Give every micro-batch of what has landed, and its id, to ``sink``."""
+    _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink).trigger(availableNow=True).start())
+
+
+def _use_rocksdb(spark: SparkSession) -> None:
+    """Keyed state grows with the number of keys; keep it in RocksDB, off the JVM heap."""
+    conf = "spark.sql.streaming.stateStore.providerClass"
+    if not spark.conf.get(conf, None) or "HDFSBackedStateStoreProvider" in spark.conf.get(conf):
+        spark.conf.set(
+            conf, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        )
+
+
 # ------------------------------------------------------------------ clean
 
 
 def clean_stream(spark: SparkSession, landed_dir: str, out_dir: str, checkpoint: str,
-                 max_files: int = 4) -> DataFrame:
+                 max_files: int | None = None) -> DataFrame:
     """Row-wise cleaning of every landed line, appended exactly once to ``out_dir``."""
     cleaned = silver.clean_readings(readings_stream(spark, landed_dir, max_files)).select(*LINE_COLUMNS)
     q = (
@@ -288,24 +299,23 @@ def current_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def current_conditions_stream(spark: SparkSession, landed_dir: str, out_dir: str, checkpoint: str,
-                              max_files: int = 4) -> DataFrame:
+                              max_files: int | None = None) -> DataFrame:
     """Keep the latest reading of every sensor current as files land.
 
     Spellings of one sensor's name are brought to one form. The newest line
     wins; of several with one time, the first by file name and line number, so
-    late lines, lines landed twice and the order of files change nothing. State
-    is one line per sensor. Each batch writes the sensors it changed under its
-    own id, with overwrite, so a replayed batch changes nothing either.
+    late lines, lines landed twice and the order of files change nothing. Each
+    batch writes the latest line of the sensors it brought under its own id,
+    with overwrite, so a replayed batch changes nothing either.
     """
-    _use_rocksdb(spark)
     cleaned = silver.clean_readings(readings_stream(spark, landed_dir, max_files))
     # newest first, so that the smallest struct is the line to keep
     line = F.struct((-clock_micros(F.col("created_at"))).alias("age"), "file_name", "line_no", "created_at", *CURRENT_VALUES)
-    latest = cleaned.groupBy(plain_name("sensor_location").alias("sensor")).agg(F.min(line).alias("line"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/current/batch_id={batch_id}")
+        spelled = batch.groupBy("sensor_location").agg(F.min(line).alias("line"))
+        latest = spelled.groupBy(plain_name("sensor_location").alias("sensor")).agg(F.min("line").alias("line"))
+        latest.write.mode("overwrite").parquet(f"{out_dir}/current/batch_id={batch_id}")
 
-    _run(latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(sink).trigger(availableNow=True).start())
+    each_batch(cleaned, checkpoint, sink)
     return current_table(spark, out_dir)

@@ -133,3 +133,20 @@ def test_current_conditions_keep_the_newest_line(spark, scratch, order):
     got = streams.current_conditions_stream(spark, glob, f"{scratch}/out", f"{scratch}/ck", 1)
     assert sorted((r["sensor"], r["created_at"].minute, r["aqi"], r["favourable"]) for r in got.collect()) == [
         ("s1", 2, 12.0, True), ("s2", 12, 7.0, True)]
+
+
+def _batches(folder):
+    return sorted(f for f in os.listdir(folder) if f.startswith("batch_id="))
+
+
+def _land_many(spark, folder):
+    """Nine small files of made-up lines, spread over two days."""
+    _land(spark, folder, [[_line(f"{i}.csv", 1, f"2025-01-0{1 + i % 2} 00:0{i}:00", "S1", str(i))] for i in range(9)])
+    return f"{folder}/*/*.parquet"
+
+
+def test_current_conditions_take_many_small_files_at_once(spark, scratch):
+    glob = _land_many(spark, f"{scratch}/in")
+    got = streams.current_conditions_stream(spark, glob, f"{scratch}/out", f"{scratch}/ck").collect()
+    assert [(r["sensor"], r["created_at"].day, r["aqi"]) for r in got] == [("s1", 2, 7.0)]
+    assert _batches(f"{scratch}/out/current") == ["batch_id=0"]
