@@ -73,15 +73,6 @@ def each_batch(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, in
     _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink).trigger(availableNow=True).start())
 
 
-def _use_rocksdb(spark: SparkSession) -> None:
-    """Keyed state grows with the number of keys; keep it in RocksDB, off the JVM heap."""
-    conf = "spark.sql.streaming.stateStore.providerClass"
-    if not spark.conf.get(conf, None) or "HDFSBackedStateStoreProvider" in spark.conf.get(conf):
-        spark.conf.set(
-            conf, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        )
-
-
 # ------------------------------------------------------------------ clean
 
 
@@ -104,58 +95,54 @@ def clean_stream(spark: SparkSession, landed_dir: str, out_dir: str, checkpoint:
 # ------------------------------------------------------------------ dedup
 
 
-def _best_lines(cleaned: DataFrame) -> DataFrame:
-    """Per reading key, the line with the smallest (file_name, line_no) seen so far."""
-    line = F.struct(*[F.col(c) for c in LINE_COLUMNS if c not in KEY])
-    return cleaned.groupBy(*KEY).agg(F.min(line).alias("line"))
+def _first_line() -> Column:
+    """Aggregate: the smallest line by file name and line number."""
+    return F.min(F.struct(*[c for c in LINE_COLUMNS if c not in KEY]))
+
 
+def dedup_table(spark: SparkSession, out_dir: str, days: list[datetime.date] | None = None,
+                batch_id: int | None = None) -> DataFrame:
+    """The de-duplicated lines, of some days or all: the smallest line per key over the update log.
 
-def dedup_table(spark: SparkSession, out_dir: str, days: list[datetime.date] | None = None) -> DataFrame:
-    """The de-duplicated lines, of some days or all: the smallest line per key over the update log."""
+    With ``batch_id`` the column ``changed`` is 1 for keys that this batch brought.
+    """
     log = spark.read.parquet(f"{out_dir}/log")
     if days is not None:
         log = log.where(F.col("day").isin(days))
-    best = log.groupBy(*KEY).agg(F.min(F.struct(*[c for c in LINE_COLUMNS if c not in KEY])).alias("l"))
-    return best.select(*[F.col(f"l.{c}").alias(c) if c not in KEY else F.col(c) for c in LINE_COLUMNS])
+    changed = [] if batch_id is None else [F.max(F.when(F.col("batch_id") == batch_id, 1)).alias("changed")]
+    best = log.groupBy(*KEY).agg(_first_line().alias("l"), *changed)
+    columns = [F.col(f"l.{c}").alias(c) if c not in KEY else F.col(c) for c in LINE_COLUMNS]
+    return best.select(*columns, *["changed" for _ in changed])
 
 
 def _write_updates(batch: DataFrame, batch_id: int, out_dir: str) -> DataFrame:
-    """Write a batch's updated keys and return them read back, so later steps don't run the batch again."""
+    """Write a batch's first line per key and return them read back, so later steps don't run the batch again.
+
+    The lines are dealt by day, so each day of a batch is one file.
+    """
     path = f"{out_dir}/log/batch_id={batch_id}"
-    rows = batch.select(*KEY, "line.*").withColumn("day", F.to_date("created_at"))
-    (
-        rows.write.mode("overwrite")
-        .partitionBy("day")
-        .parquet(path)
-    )
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    best = batch.withColumn("day", F.to_date("created_at")).repartition("day").groupBy("day", *KEY).agg(_first_line().alias("line"))
+    rows = best.select(*KEY, "line.*", "day")
+    rows.write.mode("overwrite").partitionBy("day").parquet(path)
+    return batch.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def dedup_stream(spark: SparkSession, landed_dir: str, out_dir: str, checkpoint: str,
-                 max_files: int = 4, on_batch=None) -> DataFrame:
+                 max_files: int | None = None, on_batch=None) -> DataFrame:
     """Keep the first line per reading key across all batches, restarts included.
 
-    The state store holds one entry per key and is never expired, so a key
-    is never dropped as too late. Each batch's updated keys are written to
+    The log is the state: it holds every key's lines and is never expired, so
+    a key is never dropped as too late. Each batch's keys are written to
     ``<out>/log/batch_id=<n>`` with overwrite, so a replayed batch rewrites
     its own output instead of duplicating it.
     """
-    _use_rocksdb(spark)
-    cleaned = silver.clean_readings(readings_stream(spark, landed_dir, max_files))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = _write_updates(batch, batch_id, out_dir)
         if on_batch is not None:
             on_batch(rows, batch_id)
 
-    q = (
-        _best_lines(cleaned).writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(sink)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(q)
+    each_batch(silver.clean_readings(readings_stream(spark, landed_dir, max_files)), checkpoint, sink)
     return dedup_table(spark, out_dir)
 
 

@@ -150,3 +150,11 @@ def test_current_conditions_take_many_small_files_at_once(spark, scratch):
     got = streams.current_conditions_stream(spark, glob, f"{scratch}/out", f"{scratch}/ck").collect()
     assert [(r["sensor"], r["created_at"].day, r["aqi"]) for r in got] == [("s1", 2, 7.0)]
     assert _batches(f"{scratch}/out/current") == ["batch_id=0"]
+
+
+def test_dedup_writes_one_file_per_day_of_a_batch(spark, scratch):
+    glob = _land_many(spark, f"{scratch}/in")
+    assert streams.dedup_stream(spark, glob, f"{scratch}/out", f"{scratch}/ck").count() == 9
+    assert _batches(f"{scratch}/out/log") == ["batch_id=0"]
+    days = [f"{scratch}/out/log/batch_id=0/day=2025-01-0{d}" for d in (1, 2)]
+    assert [len([f for f in os.listdir(day) if f.endswith(".parquet")]) for day in days] == [1, 1]
