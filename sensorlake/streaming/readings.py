@@ -216,12 +216,18 @@ def frozen_alerts_stream(spark: SparkSession, landed_dir: str, out_dir: str, che
 # ---------------------------------------------------------- silver upsert
 
 
-def silver_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The incrementally maintained silver table: each key's row from its newest rebuild."""
+SERIES_COLUMNS = ("sensor_frozen", "aqi_roll3h", "aqi_roll6h", "aqi_lag1h", "aqi_lag3h", "aqi_delta1h")
+
+
+def _newest_rows(spark: SparkSession, out_dir: str, columns: Sequence[str]) -> DataFrame:
+    """Each key's ``columns`` from its newest rebuild."""
     log = spark.read.parquet(f"{out_dir}/silver")
-    cols = [c for c in silver.IQAIR_SILVER_COLUMNS if c not in KEY]
-    best = log.groupBy(*KEY).agg(F.max_by(F.struct(*cols), "batch_id").alias("r"))
-    return best.select(*KEY, "r.*").select(*silver.IQAIR_SILVER_COLUMNS)
+    return log.groupBy(*KEY).agg(F.max_by(F.struct(*columns), "batch_id").alias("r")).select(*KEY, "r.*")
+
+
+def silver_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The incrementally maintained silver table; calendar columns follow from the time and aren't stored."""
+    return silver.silver_columns(_newest_rows(spark, out_dir, [*silver.READING_VALUES, *SERIES_COLUMNS]))
 
 
 def _near_changes(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame:
@@ -238,10 +244,10 @@ def _near_changes(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame
 
 
 def silver_upsert_stream(spark: SparkSession, landed_dir: str, out_dir: str, checkpoint: str,
-                         max_files: int = 4) -> DataFrame:
+                         max_files: int | None = None) -> DataFrame:
     """Merge landed lines into the sensor silver table by reading key, batch by batch.
 
-    The de-duplication state decides which line holds each key (an earlier
+    The log of first lines decides which line holds each key (an earlier
     line by file order replaces a later one; a line landed twice changes
     nothing). A changed reading alters its own row and the next five of its
     series, so each batch rewrites just these, from the days around its
@@ -255,15 +261,15 @@ def silver_upsert_stream(spark: SparkSession, landed_dir: str, out_dir: str, che
         rows.select("sensor_location", "day").distinct().write.mode("overwrite").parquet(f"{out_dir}/days/batch_id={batch_id}")
         near = _near_changes(spark, out_dir, batch_id)
         days = [r["day"] for r in near.select("day").distinct().collect()]
-        lines = dedup_table(spark, out_dir, days).withColumn("day", F.to_date("created_at"))
-        lines = lines.join(near, ["sensor_location", "day"], "left_semi").join(
-            rows.select(*KEY, F.lit(1).alias("changed")), list(KEY), "left")
+        lines = dedup_table(spark, out_dir, days, batch_id).withColumn("day", F.to_date("created_at"))
+        lines = lines.join(near, ["sensor_location", "day"], "left_semi")
 
         def due(w: WindowSpec) -> list[Column]:
             return [F.max("changed").over(w.rowsBetween(-silver.SENSOR_LOOKBACK, 0)).alias("due")]
 
         rebuilt = silver.dedupe_and_features(lines, extra=due, extra_inputs=("changed",)).where("due = 1")
-        silver.silver_columns(rebuilt).write.mode("overwrite").parquet(f"{out_dir}/silver/batch_id={batch_id}")
+        rebuilt.select(*KEY, *silver.READING_VALUES, *SERIES_COLUMNS).write.mode("overwrite").parquet(
+            f"{out_dir}/silver/batch_id={batch_id}")
         rows.select("file_name").distinct().write.mode("overwrite").parquet(
             f"{out_dir}/files/batch_id={batch_id}"
         )

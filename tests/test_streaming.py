@@ -158,3 +158,9 @@ def test_dedup_writes_one_file_per_day_of_a_batch(spark, scratch):
     assert _batches(f"{scratch}/out/log") == ["batch_id=0"]
     days = [f"{scratch}/out/log/batch_id=0/day=2025-01-0{d}" for d in (1, 2)]
     assert [len([f for f in os.listdir(day) if f.endswith(".parquet")]) for day in days] == [1, 1]
+
+
+def test_silver_upsert_takes_many_small_files_at_once(spark, scratch):
+    glob = _land_many(spark, f"{scratch}/in")
+    assert streams.silver_upsert_stream(spark, glob, f"{scratch}/out", f"{scratch}/ck").count() == 9
+    assert _batches(f"{scratch}/out/silver") == ["batch_id=0"]
