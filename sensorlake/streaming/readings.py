@@ -202,15 +202,15 @@ def hourly_means_stream(spark: SparkSession, landed_dir: str, out_dir: str, chec
 
 
 def frozen_alerts_stream(spark: SparkSession, landed_dir: str, out_dir: str, checkpoint: str,
-                         max_files: int = 4) -> DataFrame:
+                         max_files: int | None = None) -> DataFrame:
     """Alert on each reading whose sensor repeated the same AQI six times in a row.
 
     Late and re-sent lines change which readings are neighbours, so alerts come
     from the silver rows that each batch rebuilds around its changes: a late
     line can raise an alert or withdraw one.
     """
-    table = silver_upsert_stream(spark, landed_dir, out_dir, checkpoint, max_files)
-    return table.where("sensor_frozen = 1").select("sensor_location", "created_at", "aqi")
+    silver_upsert_stream(spark, landed_dir, out_dir, checkpoint, max_files)
+    return _newest_rows(spark, out_dir, ["aqi", "sensor_frozen"]).where("sensor_frozen = 1").select(*KEY, "aqi")
 
 
 # ---------------------------------------------------------- silver upsert

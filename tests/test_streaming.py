@@ -164,3 +164,10 @@ def test_silver_upsert_takes_many_small_files_at_once(spark, scratch):
     glob = _land_many(spark, f"{scratch}/in")
     assert streams.silver_upsert_stream(spark, glob, f"{scratch}/out", f"{scratch}/ck").count() == 9
     assert _batches(f"{scratch}/out/silver") == ["batch_id=0"]
+
+
+def test_stuck_alerts_take_many_small_files_at_once(spark, scratch):
+    _land(spark, f"{scratch}/in", [[_line(f"{i}.csv", 1, f"2025-01-01 00:0{i}:00", "S1", "4")] for i in range(8)])
+    alerts = streams.frozen_alerts_stream(spark, f"{scratch}/in/*/*.parquet", f"{scratch}/out", f"{scratch}/ck")
+    assert sorted(r["created_at"].minute for r in alerts.collect()) == [5, 6, 7]
+    assert _batches(f"{scratch}/out/silver") == ["batch_id=0"]
