@@ -151,7 +151,8 @@ def dedup_stream(spark: SparkSession, landed_dir: str, out_dir: str, checkpoint:
 HOURLY_COLUMNS = ("sensor_location", "window_start", "window_end", "n_rows", "aqi_mean", "pm25_mean")
 
 
-def _hourly(lines: DataFrame) -> DataFrame:
+def _hourly(lines: DataFrame, changed: str = "true") -> DataFrame:
+    """Hourly windows of ``lines``: those with a line for which ``changed`` holds."""
     from sensorlake.functions.numeric import exact_mean
 
     start = clock_hour(F.col("created_at"))
@@ -159,7 +160,8 @@ def _hourly(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         exact_mean("aqi").alias("aqi_mean"),
         exact_mean("pm25").alias("pm25_mean"),
-    ).select(
+        F.bool_or(F.expr(changed)).alias("changed"),
+    ).where("changed").select(
         "sensor_location", "window_start",
         (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
         "n_rows", "aqi_mean", "pm25_mean",
@@ -174,7 +176,7 @@ def hourly_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def hourly_means_stream(spark: SparkSession, landed_dir: str, out_dir: str, checkpoint: str,
-                        max_files: int = 4) -> DataFrame:
+                        max_files: int | None = None) -> DataFrame:
     """Hourly windows per sensor over the de-duplicated stream; late rows update their window.
 
     A replaced line can lower or raise a window's mean, so windows are not
@@ -183,15 +185,10 @@ def hourly_means_stream(spark: SparkSession, landed_dir: str, out_dir: str, chec
     """
 
     def recompute(rows: DataFrame, batch_id: int) -> None:
-        touched = rows.select("sensor_location", clock_hour(F.col("created_at")).alias(
-            "window_start")).distinct()
-        days = [r[0] for r in touched.select(F.to_date("window_start")).distinct().collect()]
+        days = [r["day"] for r in rows.select("day").distinct().collect()]
         if not days:
             return
-        log = spark.read.parquet(f"{out_dir}/log").filter(F.col("day").isin(days))
-        best = log.groupBy(*KEY).agg(F.min(F.struct(*[c for c in LINE_COLUMNS if c not in KEY])).alias("l"))
-        lines = best.select(*KEY, "l.*")
-        windows = _hourly(lines).join(touched, ["sensor_location", "window_start"], "left_semi")
+        windows = _hourly(dedup_table(spark, out_dir, days, batch_id), "changed is not null")
         windows.write.mode("overwrite").parquet(f"{out_dir}/hourly/batch_id={batch_id}")
 
     dedup_stream(spark, landed_dir, out_dir, checkpoint, max_files, on_batch=recompute)

@@ -171,3 +171,14 @@ def test_stuck_alerts_take_many_small_files_at_once(spark, scratch):
     alerts = streams.frozen_alerts_stream(spark, f"{scratch}/in/*/*.parquet", f"{scratch}/out", f"{scratch}/ck")
     assert sorted(r["created_at"].minute for r in alerts.collect()) == [5, 6, 7]
     assert _batches(f"{scratch}/out/silver") == ["batch_id=0"]
+
+
+def test_hourly_means_rewrite_only_touched_windows(spark, scratch):
+    _land(spark, f"{scratch}/in", [
+        [_line("a.csv", i, f"2025-01-01 0{i}:00:00", "S1", str(i)) for i in range(5)], [_line("b.csv", 1, "2025-01-01 03:30:00", "S1", "9")]])
+    glob = f"{scratch}/in/*/*.parquet"
+    streams.hourly_means_stream(spark, glob, f"{scratch}/out", f"{scratch}/ck", 1)
+    written = spark.read.parquet(f"{scratch}/out/hourly").where("batch_id = 1").collect()
+    assert [(r["window_start"].hour, r["n_rows"], r["aqi_mean"]) for r in written] == [(3, 2, 6.0)]
+    streams.hourly_means_stream(spark, glob, f"{scratch}/whole", f"{scratch}/ck2")
+    assert _batches(f"{scratch}/whole/hourly") == ["batch_id=0"]
