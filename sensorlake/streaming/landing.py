@@ -2,26 +2,22 @@
 
 Each micro-batch lands the files of its deliveries (dynamic partition
 overwrite, so a same-day re-delivery replaces the earlier copy) and appends
-the manifest rows it changed. The manifest is an aggregation keyed by
-landing key in the state store, so the latest delivery per key survives
-restarts; the checkpoint makes a restart land nothing twice.
+its manifest rows to a log. The manifest is the latest delivery per landing
+key over that log; the checkpoint makes a restart land nothing twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from sensorlake.functions.numeric import round_half_even
-from sensorlake.sources.landing import delivered_files
+from sensorlake.sources.landing import landing_manifest, write_contents
+from sensorlake.streaming.readings import each_batch, files_stream
 
 LANDING_KEY = ("source", "ingest_date", "file_name")
 
 
-def deliveries_stream(spark: SparkSession, deliveries_dir: str, schema, max_files: int = 4) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(deliveries_dir)
-
-
 def manifest_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current manifest: per landing key, the greatest (delivered_at, delivery_id) logged."""
     log = spark.read.parquet(f"{out_dir}/manifest_log")
@@ -32,49 +28,15 @@ def manifest_table(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
-def landing_stream(spark: SparkSession, deliveries_dir: str, schema, contents: dict[str, DataFrame],
-                   out_dir: str, checkpoint: str, max_files: int = 4) -> DataFrame:
+def landing_stream(spark: SparkSession, deliveries_dir: str, schema: StructType, contents: dict[str, DataFrame],
+                   out_dir: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Land deliveries as they arrive; returns the current manifest."""
-    deliveries = deliveries_stream(spark, deliveries_dir, schema, max_files)
-    present = delivered_files(contents)
-    rows = deliveries.join(present, ["source", "file_name"], "left_semi").withColumn(
-        "ingest_date", F.to_date(F.col("delivered_at").cast("timestamp_ntz"))
-    )
-    payload = F.struct(
-        F.col("delivered_at").cast("timestamp_ntz").alias("delivered_at"), "delivery_id", "origin_path",
-        F.col("modified_at").cast("timestamp_ntz").alias("modified_at"), "size_bytes",
-    )
-    latest = rows.groupBy(*LANDING_KEY).agg(F.max(payload).alias("w"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        manifest = batch.select(
-            *LANDING_KEY,
-            F.col("w.delivery_id").alias("delivery_id"),
-            F.col("w.origin_path").alias("origin_path"),
-            F.col("w.delivered_at").alias("delivered_at"),
-            F.col("w.modified_at").alias("modified_at"),
-            round_half_even(F.col("w.size_bytes") / F.lit(1024.0), 1).alias("size_kb"),
-            F.lit("bronze").alias("layer"),
-        ).persist()
-        for source, df in contents.items():
-            keys = manifest.filter(F.col("source") == source).select("file_name", "ingest_date")
-            (
-                df.join(keys, "file_name").write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("ingest_date", "file_name")
-                .parquet(f"{out_dir}/bronze/{source}")
-            )
+        manifest = landing_manifest(batch, contents).persist()
+        write_contents(contents, manifest, f"{out_dir}/bronze")
         manifest.write.mode("overwrite").parquet(f"{out_dir}/manifest_log/batch_id={batch_id}")
         manifest.unpersist()
 
-    q = (
-        latest.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(sink)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+    each_batch(files_stream(spark, schema, deliveries_dir, max_files), checkpoint, sink)
     return manifest_table(spark, out_dir)

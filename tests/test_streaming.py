@@ -8,6 +8,7 @@ import pytest
 
 from sensorlake.plans import silver
 from sensorlake.streaming import readings as streams
+from sensorlake.streaming.landing import landing_stream
 
 SCHEMA = streams.READINGS_SCHEMA
 
@@ -182,3 +183,17 @@ def test_hourly_means_rewrite_only_touched_windows(spark, scratch):
     assert [(r["window_start"].hour, r["n_rows"], r["aqi_mean"]) for r in written] == [(3, 2, 6.0)]
     streams.hourly_means_stream(spark, glob, f"{scratch}/whole", f"{scratch}/ck2")
     assert _batches(f"{scratch}/whole/hourly") == ["batch_id=0"]
+
+
+def test_landing_writes_one_file_per_landed_file(spark, scratch):
+    time = dt.datetime(2025, 1, 1, 8)
+    schema = "delivery_id long, source string, file_name string, origin_path string, delivered_at timestamp_ntz, modified_at timestamp_ntz, size_bytes long"
+    rows = [(i, "iqair", f"{i % 2}.csv", "/in", time + dt.timedelta(hours=i), time, 2048) for i in range(6)]
+    for row in rows:  # one file per delivery; later ones replace earlier ones of the same day
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    lines = spark.createDataFrame([(f"{i % 2}.csv", i) for i in range(400)], "file_name string, line_no long").repartition(8)
+    got = landing_stream(spark, f"{scratch}/in", spark.read.parquet(f"{scratch}/in").schema, {"iqair": lines}, f"{scratch}/out", f"{scratch}/ck")
+    assert sorted((r["file_name"], r["delivery_id"], r["size_kb"]) for r in got.collect()) == [("0.csv", 4, 2.0), ("1.csv", 5, 2.0)]
+    landed = f"{scratch}/out/bronze/iqair"
+    assert spark.read.parquet(landed).count() == 400
+    assert len([f for _, _, files in os.walk(landed) for f in files if f.endswith(".parquet")]) == 2
