@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from sensorlake.functions.numeric import exact_mean, mean_half_even, mean_of_means, percent_half_even, round_half_even
+from sensorlake.functions.numeric import exact_mean, mean_half_even, mean_of_means, micro_sum, percent_half_even, round_half_even
 
 
 def test_round_half_even_on_decimal_text(spark):
@@ -39,3 +39,13 @@ def test_means_of_values_of_any_size(spark):
         df = spark.createDataFrame([(v,) for v in values], "x double")
         got = df.agg(mean_half_even("x", 2), mean_of_means("x", 2), exact_mean("x")).first()
         assert tuple(got) == (want,) * 3
+
+
+def test_sums_are_exact_and_hold_no_decimal_per_row(spark):
+    values = [0.1, -0.3, 7e15, -2.5e9, 12345.678901, 5e16, -1e-6] * 50
+    df = spark.createDataFrame([(v,) for v in values], "v double").repartition(5)
+    assert int(df.agg(micro_sum("v")).first()[0]) == sum(int(float(round(v * 1e6))) for v in values)
+    small = df.where("abs(v) < 1e6").agg(exact_mean("v"))
+    assert small.first()[0] == sum(round(v * 1e6) for v in values if abs(v) < 1e6) / 200 / 1e6
+    partial = small._jdf.queryExecution().optimizedPlan().toString()
+    assert "decimal(24,0)" not in partial
