@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.calendar import clock_hour, clock_micros, hour_number
+from sensorlake.functions.calendar import clock_micros, hour_number, hour_start
 from sensorlake.functions.numeric import exact_mean, percent_half_even
 from sensorlake.operators.series import series_window
 from sensorlake.operators.stats import with_quantiles
@@ -22,9 +22,12 @@ WINDOW_HOURS = 3
 
 
 def sensor_rows(iq: DataFrame, spellings: DataFrame) -> DataFrame:
-    """``series`` (one name for all spellings of a sensor), ``at`` and the measures of the sensor table."""
+    """``series`` (one name for all spellings of a sensor), ``at`` and the measures of the sensor table.
+
+    The spellings, a row each, go to every task, so the readings are not shuffled by sensor.
+    """
     names = spellings.select("sensor_location", F.col("canonical_name").alias("series"))
-    return iq.join(names, "sensor_location").select("series", F.col("created_at").alias("at"), *SENSOR_MEASURES)
+    return iq.join(F.broadcast(names), "sensor_location").select("series", F.col("created_at").alias("at"), *SENSOR_MEASURES)
 
 
 def station_rows(two_station: DataFrame) -> DataFrame:
@@ -35,8 +38,8 @@ def station_rows(two_station: DataFrame) -> DataFrame:
 def _hourly(rows: DataFrame, source: str, columns: dict[str, str]) -> DataFrame:
     """Mean and count per series, measure and clock hour; hours without a value are left out."""
     cells = [F.struct(F.lit(m).alias("measure"), exact_mean(c).alias("value"), F.count(c).alias("n_values")) for m, c in columns.items()]
-    hours = rows.groupBy("series", clock_hour(F.col("at")).alias("hour_start")).agg(F.array(*cells).alias("cells"))
-    return hours.select(F.lit(source).alias("source"), "series", "hour_start", F.inline("cells")).where("n_values > 0")
+    hours = rows.groupBy("series", hour_number(F.col("at")).alias("hour")).agg(F.array(*cells).alias("cells"))
+    return hours.select(F.lit(source).alias("source"), "series", hour_start(F.col("hour")).alias("hour_start"), F.inline("cells")).where("n_values > 0")
 
 
 def hourly_series(sensors: DataFrame, stations: DataFrame) -> DataFrame:

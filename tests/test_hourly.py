@@ -85,3 +85,17 @@ def test_smoke_episodes_end_at_missing_days(spark):
     got = hourly.smoke_episodes(spark.createDataFrame(rows, "station string, date date, pm25_mean double")).orderBy("start_date").collect()
     assert [((r["start_date"] - DAY.date()).days, r["n_days"], (r["peak_date"] - DAY.date()).days, r["peak_pm25"]) for r in got] == [
         (0, 3, 1, 20.0), (6, 1, 6, 30.0), (8, 1, 8, 15.1)]
+
+
+def test_readings_are_not_shuffled_to_find_their_sensor(spark):
+    iq = spark.createDataFrame([("s ", DAY, 1.0, 1.0, 1.0, 1.0, 1.0)], "sensor_location string, created_at timestamp_ntz, " + ", ".join(
+        f"{m} double" for m in hourly.SENSOR_MEASURES))
+    names = spark.createDataFrame([("s ", "S")], "sensor_location string, canonical_name string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the size of the names were not known
+    try:
+        rows = hourly.sensor_rows(iq, names)
+        assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert [r["series"] for r in rows.collect()] == ["S"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
