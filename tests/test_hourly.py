@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from sensorlake.plans import hourly
+from sensorlake.plans import hourly, jobs
 from sensorlake.presets import STATION_MEASURES
 
 DAY = dt.datetime(2025, 3, 9)
@@ -99,3 +99,8 @@ def test_readings_are_not_shuffled_to_find_their_sensor(spark):
         assert [r["series"] for r in rows.collect()] == ["S"]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_calibration_reads_the_fitted_lines(spark, data_dir):
+    result = jobs.sensor_calibration(spark, f"{data_dir}/sf0.001")
+    assert "covar_samp" not in result._jdf.queryExecution().optimizedPlan().toString()
