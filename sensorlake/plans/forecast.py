@@ -15,10 +15,12 @@ from sensorlake.functions.calendar import is_dry
 from sensorlake.functions.numeric import exact_mean
 from sensorlake.operators.advice import ride_gear, ride_score, score_band
 from sensorlake.operators.series import series_window
-from sensorlake.plans.model import record_run
+from sensorlake.plans.model import materialised, record_run
 from sensorlake.presets import BANDS_SIX, FORECAST_FOREST, FORECAST_TREES
 
 AHEAD = "INTERVAL 6 HOURS"
+# The latest levels that a linear forecast reads.
+LEVELS = ("pm25", "pm25_lag1h", "pm25_roll6h", "pm25_roll24h")
 
 
 def usable_rows(st: DataFrame) -> DataFrame:
@@ -31,9 +33,10 @@ def forecast_rows(st: DataFrame) -> DataFrame:
     """:func:`usable_rows` with ``learn`` and ``test`` marks.
 
     The cut lies where 80% of the hours are past. Rows are learned from when
-    their target is not after the cut, and tested when they are after it.
+    their target is not after the cut, and tested when they are after it. The
+    rows are materialised, so that their join runs once for all later passes.
     """
-    rows = usable_rows(st)
+    rows = materialised(usable_rows(st))
     hours = rows.groupBy("datetime").agg(F.count("*").alias("n"))  # one row per hour of the calendar
     past = F.sum("n").over(Window.orderBy("datetime"))
     cut = hours.select("datetime", past.alias("past"), F.sum("n").over(Window.partitionBy()).alias("all")).where(
@@ -72,7 +75,7 @@ def forecasts(spark: SparkSession, st: DataFrame, runs_path: str, models_path: s
 
     ``keep`` names columns of ``st`` to carry along.
     """
-    rows = forecast_rows(st)
+    rows = forecast_rows(st.select(*dict.fromkeys(("station", "datetime", *LEVELS, *keep))))
     model, run_id = fit(rows), uuid.uuid4().hex
     out = model.transform(rows.where("test")).select(
         "station", "datetime", "target_time", "actual", F.col("prediction").alias("predicted"), *keep)

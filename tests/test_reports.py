@@ -67,6 +67,7 @@ def test_forecasts_use_only_the_past(spark, scratch):
     cut = rows.first()["cut_time"]
     assert rows.where("learn").agg(F.max("target_time")).first()[0] <= cut < rows.where("test").agg(F.min("datetime")).first()[0]
     out = forecast.forecasts(spark, st, f"{scratch}/runs", f"{scratch}/models")
+    assert "Join" not in out._jdf.queryExecution().optimizedPlan().toString()  # joined once, then read back
     assert out.agg(F.max(F.abs(F.col("predicted") - F.col("actual")))).first()[0] < 1.5
     assert forecast.fit(rows.limit(0)).transform(rows).where("prediction = pm25").count() == rows.count()
 
