@@ -42,14 +42,27 @@ def _hourly(rows: DataFrame, source: str, columns: dict[str, str]) -> DataFrame:
     return hours.select(F.lit(source).alias("source"), "series", hour_start(F.col("hour")).alias("hour_start"), F.inline("cells")).where("n_values > 0")
 
 
+def sensor_series(sensors: DataFrame) -> DataFrame:
+    """The sensors' part of :func:`hourly_series`, from :func:`sensor_rows`."""
+    return _filled(_hourly(sensors, "iqair", {m: c for m, (c, _) in HOURLY_MEASURES.items()}))
+
+
+def station_series(stations: DataFrame) -> DataFrame:
+    """The stations' part of :func:`hourly_series`, from :func:`station_rows`."""
+    return _filled(_hourly(stations, "inmet", {m: c for m, (_, c) in HOURLY_MEASURES.items()}))
+
+
 def hourly_series(sensors: DataFrame, stations: DataFrame) -> DataFrame:
     """Hourly means of both feeds, with gaps of up to six hours filled on a straight line and marked.
 
     Takes :func:`sensor_rows` and :func:`station_rows`. Longer gaps and the time
     outside a series' first and last value stay empty.
     """
-    known = _hourly(sensors, "iqair", {m: c for m, (c, _) in HOURLY_MEASURES.items()}).unionByName(
-        _hourly(stations, "inmet", {m: c for m, (_, c) in HOURLY_MEASURES.items()}))
+    return sensor_series(sensors).unionByName(station_series(stations))
+
+
+def _filled(known: DataFrame) -> DataFrame:
+    """Hourly values with the short gaps between them filled."""
     hour = F.col("hour_start")
     rows = series_window(
         known, ["source", "series", "measure"], ["hour_start"], 1,

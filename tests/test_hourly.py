@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from sensorlake.plans import hourly, jobs
 from sensorlake.presets import STATION_MEASURES
+from sensorlake.sources.workspace import WORKSPACE_CONF
+from test_two_station_audit import _sheet as two_station_sheet
 
 DAY = dt.datetime(2025, 3, 9)
 SENSOR_SCHEMA = "series string, at timestamp_ntz, aqi double, humidity double, pm25 double, temperature double, wind_speed double"
@@ -104,3 +106,12 @@ def test_readings_are_not_shuffled_to_find_their_sensor(spark):
 def test_calibration_reads_the_fitted_lines(spark, data_dir):
     result = jobs.sensor_calibration(spark, f"{data_dir}/sf0.001")
     assert "covar_samp" not in result._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_ride_windows_read_only_the_workbooks(spark, scratch):
+    spark.conf.set(WORKSPACE_CONF, f"{scratch}/work")
+    try:
+        two_station_sheet(spark).write.parquet(f"{scratch}/in/station_sheet.parquet")  # and no sensor lines
+        assert {r["station"] for r in jobs.ride_windows(spark, f"{scratch}/in").collect()} == {"North", "South"}
+    finally:
+        spark.conf.unset(WORKSPACE_CONF)
