@@ -2,7 +2,7 @@
 
 import re
 
-from sensorlake.plans import jobs, silver
+from sensorlake.plans import audit, jobs, silver
 from sensorlake.sources import tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -37,3 +37,10 @@ def test_gold_reads_only_the_columns_it_needs(spark, data_dir, capsys):
     cols = {c.split(":")[0] for c in schemas[0].split(",")}
     assert cols == {"aqi", "pm25", "temperature", "humidity"}
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_audited_cleaning_shuffles_the_full_rows_once(spark, data_dir, capsys):
+    lines = spark.read.parquet(tables.table_path(f"{data_dir}/sf0.001", tables.READINGS))
+    plan = _plan(audit.iqair_clean_for_audit(lines), capsys)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[([^\]]*)", plan)
+    assert sum("humidity" in columns for columns in shuffled) == 1, shuffled
